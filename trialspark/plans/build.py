@@ -158,7 +158,7 @@ def incremental_load(export: DataFrame, location: str, batch_ids: list[int]) ->
             continue
         seen = export.where(F.col("batch_id") <= b)
         batch = export.where(F.col("batch_id") == b)
-        _add_batch(spark, seen, batch, location)
+        add_batch(spark, seen, batch, location)
         append_rows(
             spark.range(1).select(F.lit(b).cast("bigint").alias("batch_id")),
             f"{location}/_loaded_batches",
@@ -196,7 +196,12 @@ def _append_new(spark, location: str, name: str, fresh: DataFrame, keys: list[st
     append_rows(ided.select(*(f.name for f in schemas.MODEL_SCHEMAS[name].fields)), target)
 
 
-def _add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
+def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
+    """Add the records of ``batch`` to the model under ``location``.
+
+    ``seen`` holds every record delivered so far, ``batch`` included.  Each
+    step inserts only what is missing, so repeating a batch is harmless.
+    """
     _append_new(
         spark,
         location,
