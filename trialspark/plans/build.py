@@ -184,8 +184,11 @@ def _max_id(spark, location: str, id_col: str) -> int:
     return spark.read.parquet(location).agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
 
 
-def _append_new(spark, location: str, name: str, fresh: DataFrame, keys: list[str]) -> None:
-    """Append the distinct rows of ``fresh`` whose natural key is not stored yet."""
+def _append_new(spark, location: str, name: str, fresh: DataFrame, keys: list[str]) -> int:
+    """Append the distinct rows of ``fresh`` whose natural key is not stored yet.
+
+    Returns the first id given to the new rows.
+    """
     id_col = schemas.PRIMARY_KEYS[name][0]
     target = f"{location}/{name}"
     new = fresh.select(*keys).distinct()
@@ -194,6 +197,7 @@ def _append_new(spark, location: str, name: str, fresh: DataFrame, keys: list[st
     start = _max_id(spark, target, id_col) + 1
     ided = surrogate_keys(new, id_col, keys, start=start)
     append_rows(ided.select(*(f.name for f in schemas.MODEL_SCHEMAS[name].fields)), target)
+    return start
 
 
 def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
@@ -216,7 +220,7 @@ def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
         batch.select(F.explode(list_tokens("conditions")).alias("condition_name")),
         ["condition_name"],
     )
-    _append_new(
+    first_intervention = _append_new(
         spark,
         location,
         "interventions",
@@ -252,7 +256,14 @@ def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
     append_rows(new_trials, trials_path)
 
     trials = spark.read.parquet(trials_path)
-    touched = batch.where(F.col("brief_title").isNotNull()).select("brief_title").distinct()
+    # Titles to relink: those the batch delivers, and those of trials just
+    # created for earlier records whose name gained a class.
+    touched = (
+        batch.select("brief_title")
+        .unionByName(trials.where(F.col("trial_id") >= start).select("brief_title"))
+        .where(F.col("brief_title").isNotNull())
+        .distinct()
+    )
     titled = seen.join(touched, "brief_title", "left_semi")
     titled_trials = trials.join(touched, "brief_title", "left_semi")
     insert_if_absent(
@@ -261,10 +272,27 @@ def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
         .select("trial_id", "condition_id"),
         ["trial_id", "condition_id"],
     )
+    # A new description variant links to every trial whose title carries
+    # its name, so those titles are relinked too.
+    interventions = spark.read.parquet(f"{location}/interventions")
+    new_names = (
+        interventions.where(F.col("intervention_id") >= first_intervention)
+        .select("intervention_name")
+        .distinct()
+    )
+    carrying = (
+        seen.where(F.col("brief_title").isNotNull())
+        .select("brief_title", F.explode(list_tokens("interventions")).alias("intervention_name"))
+        .join(new_names, "intervention_name", "left_semi")
+        .select("brief_title")
+    )
+    touched_i = touched.unionByName(carrying).distinct()
     insert_if_absent(
         f"{location}/trial_interventions",
         build_trial_interventions(
-            titled, titled_trials, spark.read.parquet(f"{location}/interventions")
+            seen.join(touched_i, "brief_title", "left_semi"),
+            trials.join(touched_i, "brief_title", "left_semi"),
+            interventions,
         ).select("trial_id", "intervention_id"),
         ["trial_id", "intervention_id"],
     )
