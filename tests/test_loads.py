@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.oracle_compare import normalize
 from trialspark.plans import build, jobs
 from trialspark.sources import export_files as ef
 from trialspark.sources.tables import registry_export, staging
@@ -56,15 +55,18 @@ def _content(m):
         m.trial_interventions.join(m.trials, "trial_id")
         .join(m.organizations, "organization_id")
         .join(m.interventions, "intervention_id")
-        .groupBy("full_title", "organization_class", "intervention_name", "description")
-        .count()
+        .select("full_title", "organization_class", "intervention_name", "description")
     )
     dims = [
         m.organizations.select("organization_name", "organization_class"),
         m.conditions.select("condition_name"),
         m.interventions.select("intervention_name", "description"),
     ]
-    return [normalize([tuple(r) for r in df.collect()], ordered=False) for df in [trials, tc, ti, *dims]]
+    return [trials, tc, ti, *dims]
+
+
+def _same_rows(a, b):
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 
 def test_incremental_load_equals_full_build(spark, sf001, tmp_path):
@@ -74,7 +76,8 @@ def test_incremental_load_equals_full_build(spark, sf001, tmp_path):
     # Loading the same batches again adds nothing.
     again = build.incremental_load(export, str(tmp_path / "inc"), batches)
     full = build.normalize(staging(spark, sf001), str(tmp_path / "full"))
-    assert _content(inc) == _content(full)
+    for a, b in zip(_content(inc), _content(full)):
+        assert _same_rows(a, b)
     assert {k: v.count() for k, v in again.tables().items()} == {k: v.count() for k, v in full.tables().items()}
 
 
