@@ -59,9 +59,15 @@ def salted_join(
     hot: DataFrame | None = None,
     min_rows: int = HOT_MIN_ROWS,
     max_keys: int = MAX_HOT_KEYS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on ``on``, salting hot keys.
 
+    With ``partitions`` both sides are hash-partitioned on (key, sub-key)
+    into that many partitions, which the join then uses as they are; adaptive
+    execution does not merge them, so a join whose output dwarfs its input
+    keeps its width.
+
     ``salt_by`` names the ``big`` columns hashed to pick a row's sub-key (all
     of its columns by default); hashing keeps the choice deterministic, so a
     recomputed task sends every row to the same place.  ``hot`` may pass a
@@ -91,9 +97,60 @@ def salted_join(
             F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
         ).alias(_SALT),
     )
+    if partitions:
+        big_salted = big_salted.repartition(partitions, *on, _SALT)
+        small_salted = small_salted.repartition(partitions, *on, _SALT)
     return big_salted.join(small_salted, [*on, _SALT], "inner").drop(_SALT)
 
 
+# Target output rows per task for joins that multiply rows.
+ROWS_PER_TASK = 1_000_000
+MAX_SALTS = 256
+MAX_PARTITIONS = 100_000
+
+
+def expanding_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    salt_by: Sequence[str] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner equi-join planned by the size of its output.
+
+    A join whose keys repeat on both sides outputs the sum over keys of the
+    product of their row counts, which can dwarf both inputs.  One pass over
+    the key columns counts rows per key on each side (partially aggregated,
+    so it is cheap) and gives the output per key.  From it: the number of
+    partitions (about ``rows_per_task`` output rows each), the keys whose
+    own output exceeds one task (at most ``max_keys``, the most productive
+    ones), and how many sub-keys to split them over.  The join itself is
+    then :func:`salted_join`.
+    """
+    on = list(on)
+    spark = big.sparkSession
+    left = big.groupBy(*on).agg(F.count(F.lit(1)).alias("__l"))
+    right = small.groupBy(*on).agg(F.count(F.lit(1)).alias("__r"))
+    per_key = left.join(right, on).select(*on, (F.col("__l") * F.col("__r")).alias("__out"))
+    stats = per_key.agg(
+        F.coalesce(F.sum("__out"), F.lit(0)).alias("total"),
+        F.coalesce(F.max("__out"), F.lit(0)).alias("largest"),
+    ).first()
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(MAX_PARTITIONS, max(floor, -(-stats.total // rows_per_task)))
+    salts = min(MAX_SALTS, max(1, -(-stats.largest // rows_per_task)))
+    hot = (
+        per_key.where(F.col("__out") > rows_per_task)
+        .orderBy(F.col("__out").desc())
+        .limit(max_keys)
+        .select(*on)
+    )
+    return salted_join(
+        big, small, on, salt_by=salt_by, salts=salts, hot=hot, max_keys=max_keys, partitions=partitions
+    )
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 

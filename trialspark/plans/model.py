@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from trialspark import schemas
 from trialspark.functions import list_tokens, parse_partial_date
 from trialspark.operators.keys import surrogate_keys
-from trialspark.operators.skew import bounded_broadcast, salted_join
+from trialspark.operators.skew import bounded_broadcast, expanding_join, salted_join
 
 # Dimension tables up to this many rows are broadcast to the joins that
 # look names up; larger ones are shuffled.
@@ -148,7 +148,7 @@ def build_trial_conditions(
     dim = bounded_broadcast(conditions.select("condition_name", "condition_id"), BROADCAST_ROWS)
     title_ids = title_names.join(dim, "condition_name")
     trial_titles = trials.select("trial_id", "brief_title").where(F.col("brief_title").isNotNull())
-    return salted_join(trial_titles, title_ids, ["brief_title"], salt_by=["trial_id"]).select(
+    return expanding_join(trial_titles, title_ids, ["brief_title"], salt_by=["trial_id"]).select(
         "trial_id", "condition_id", "brief_title", "condition_name"
     )
 
@@ -158,15 +158,27 @@ def build_trial_interventions(
 ) -> DataFrame:
     """Links of each trial to every description variant of its titles' tokens.
 
-    Returns trial_id, intervention_id, brief_title, intervention_name and
-    description.  The name lookup is salted (a common name has many
-    variants and many titles), then the title join is salted (a generic
-    title has many trials).
+    Returns trial_id, intervention_id and brief_title; names and
+    descriptions are looked up from the dimension by id when wanted, so the
+    free text never rides through the joins.
+
+    Trials first meet their titles' names, giving distinct (trial, name)
+    pairs, and only then the names' variants: a common name such as
+    ``Placebo`` has many variants and appears under many titles, so going
+    through (title, variant) pairs would build an intermediate far larger
+    than the (trial, name) pairs.  Both joins are salted and sized by their
+    output (a generic title has many trials, a common name many variants).
     """
     title_names = _title_tokens(stg, "interventions", "intervention_name")
-    dim = interventions.select("intervention_name", "intervention_id", "description")
-    title_ids = salted_join(title_names, dim, ["intervention_name"], salt_by=["brief_title"])
     trial_titles = trials.select("trial_id", "brief_title").where(F.col("brief_title").isNotNull())
-    return salted_join(trial_titles, title_ids, ["brief_title"], salt_by=["trial_id"]).select(
-        "trial_id", "intervention_id", "brief_title", "intervention_name", "description"
+    # The pairs feed both the sizing pass and the join of the next step, so
+    # they are written to the shared checkpoint folder once.
+    trial_names = (
+        expanding_join(trial_titles, title_names, ["brief_title"], salt_by=["trial_id"])
+        .select("trial_id", "brief_title", "intervention_name")
+        .checkpoint()
+    )
+    dim = interventions.select("intervention_name", "intervention_id")
+    return expanding_join(trial_names, dim, ["intervention_name"], salt_by=["trial_id"]).select(
+        "trial_id", "intervention_id", "brief_title"
     )
