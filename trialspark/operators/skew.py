@@ -140,12 +140,17 @@ def expanding_join(
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(MAX_PARTITIONS, max(floor, -(-stats.total // rows_per_task)))
     salts = min(MAX_SALTS, max(1, -(-stats.largest // rows_per_task)))
-    hot = (
+    if salts == 1:
+        # No key outgrows a task: a plain join over enough partitions.
+        return big.repartition(partitions, *on).join(small.repartition(partitions, *on), on)
+    # At most ``max_keys`` rows, so they are fetched once and broadcast.
+    hot_rows = (
         per_key.where(F.col("__out") > rows_per_task)
         .orderBy(F.col("__out").desc())
         .limit(max_keys)
         .select(*on)
     )
+    hot = spark.createDataFrame(hot_rows.collect(), hot_rows.schema)
     return salted_join(
         big, small, on, salt_by=salt_by, salts=salts, hot=hot, max_keys=max_keys, partitions=partitions
     )

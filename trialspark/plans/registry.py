@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from trialspark.functions import date_shape, fold_name, list_tokens, parse_partial_date
 from trialspark.operators.ranking import sort_by_count, top_k
-from trialspark.operators.skew import salted_join
+from trialspark.operators.skew import expanding_join
 from trialspark.schemas import STAGING_COLUMNS
 
 NAME = "organization_full_name"
@@ -193,16 +193,17 @@ def registry_pair_counts(stg: DataFrame) -> DataFrame:
     """usage(c, x) for every co-occurring condition and intervention name.
 
     Titles meet their own tokens only: the condition tokens of a title are
-    joined to its intervention tokens on the title, salted so a generic
-    title's pairs spread over many tasks, and each pair is weighted by
-    trials(T) and then by variants(x).
+    joined to its intervention tokens on the title, a join sized by its
+    output and salted so a generic title's pairs spread over many tasks;
+    each pair is weighted by trials(T), summed, and then multiplied by
+    variants(x).
     """
     weights = title_trials(stg)
     conds = title_tokens(stg, "conditions", "condition_name").join(weights, "brief_title")
     intvs = title_tokens(stg, "interventions", "intervention_name").join(
         weights.select("brief_title"), "brief_title"
     )
-    pairs = salted_join(intvs, conds, ["brief_title"], salt_by=["intervention_name"], min_rows=10_000)
+    pairs = expanding_join(intvs, conds, ["brief_title"], salt_by=["intervention_name"])
     linked = pairs.groupBy("condition_name", "intervention_name").agg(
         F.sum("trials").cast("bigint").alias("_t")
     )

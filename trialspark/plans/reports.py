@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.operators.ranking import sort_by_count, top_k
+from trialspark.operators.skew import bounded_broadcast, expanding_join
 from trialspark.plans.model import Model
 from trialspark.sources.snapshot import register_view
 
@@ -253,9 +254,20 @@ def _named_links(m: Model) -> tuple[DataFrame, DataFrame]:
 
 
 def condition_intervention_links(m: Model) -> DataFrame:
-    """Every (condition, intervention) pairing within a trial, nothing deduplicated."""
+    """Every (condition, intervention) pairing within a trial, nothing deduplicated.
+
+    The output is the sum over trials of their condition links times their
+    intervention links, so the join is sized by that output and a trial id
+    repeated across many rows is split over several tasks.
+    """
     conds, intvs = _named_links(m)
-    return conds.join(intvs, "trial_id").select("trial_id", "condition_name", "intervention_name")
+    pairs = expanding_join(
+        conds.where(F.col("trial_id").isNotNull()),
+        intvs.where(F.col("trial_id").isNotNull()),
+        ["trial_id"],
+        salt_by=["condition_name"],
+    )
+    return pairs.select("trial_id", "condition_name", "intervention_name")
 
 
 def condition_intervention_counts(m: Model) -> DataFrame:
@@ -352,8 +364,6 @@ def approx_top_conditions(m: Model, k: int = 10, max_conditions: int = 1_000_000
     broadcast only below ``max_conditions`` rows.  The counts are exact,
     well inside the tolerance an approximate refresh allows.
     """
-    from trialspark.operators.skew import bounded_broadcast
-
     dim = bounded_broadcast(m.conditions.select("condition_id", "condition_name"), max_conditions)
     counts = (
         m.trial_conditions.where(F.col("trial_id").isNotNull())
