@@ -232,6 +232,26 @@ def registry_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_top_pairs(staging(spark, data_dir))
 
 
+def registry_organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_organization_activity(staging(spark, data_dir))
+
+
+def registry_condition_trial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_condition_trial_counts(staging(spark, data_dir))
+
+
+def registry_trials_by_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_trials_by_study_type(staging(spark, data_dir))
+
+
+def registry_phases_for_top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_phases_for_top_conditions(staging(spark, data_dir))
+
+
+def registry_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_overview_kpis(staging(spark, data_dir))
+
+
 # -- building the model from the export -----------------------------------------------
 
 

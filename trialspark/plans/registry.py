@@ -221,6 +221,79 @@ def registry_top_pairs(stg: DataFrame, k: int = 15) -> DataFrame:
     return top_k(counts, "usage", k, ["condition_name", "intervention_name"])
 
 
+def registry_condition_trial_counts(stg: DataFrame) -> DataFrame:
+    """Trial links per condition name as the model would hold them, unsorted."""
+    return (
+        _title_weighted_counts(stg, "conditions", "condition_name")
+        .where(F.col("trials") > 0)
+        .withColumnRenamed("trials", "total_trials")
+    )
+
+
+def registry_trials_by_study_type(stg: DataFrame) -> DataFrame:
+    counts = _weighted_by_classes(stg, "study_type", "study_type").where(F.col("trials") > 0)
+    return sort_by_count(counts, "trials", ["study_type"])
+
+
+def registry_phases_for_top_conditions(stg: DataFrame, k: int = 10) -> DataFrame:
+    """Phase breakdown of the ``k`` most linked conditions, straight from the export.
+
+    A title's trials split by phase as its named records do, each counted
+    ``classes(name)`` times; every such trial links to each token of the
+    title, so a (condition, phase) count sums the title's phase weights over
+    the titles carrying the condition.  The top names are at most ``k`` rows,
+    so broadcasting them is bounded.
+    """
+    titled = stg.where(F.col("brief_title").isNotNull())
+    per = (
+        titled.where(F.col(NAME).isNotNull())
+        .groupBy("brief_title", NAME, F.col("phases").alias("phase"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    phase_weights = (
+        per.join(name_classes(stg).select(NAME, "classes"), NAME)
+        .groupBy("brief_title", "phase")
+        .agg(F.sum(F.col("n") * F.col("classes")).alias("w"))
+    )
+    top = registry_top_conditions(stg, k).select("condition_name")
+    tokens = title_tokens(stg, "conditions", "condition_name").join(
+        F.broadcast(top), "condition_name", "left_semi"
+    )
+    counts = (
+        tokens.join(phase_weights, "brief_title")
+        .groupBy("condition_name", "phase")
+        .agg(F.sum("w").cast("bigint").alias("trials"))
+    )
+    return counts.orderBy(
+        F.col("condition_name").asc_nulls_last(),
+        F.col("trials").desc(),
+        F.col("phase").asc_nulls_last(),
+    )
+
+
+def registry_overview_kpis(stg: DataFrame) -> DataFrame:
+    """The four model totals in one row, straight from the export."""
+    spark = stg.sparkSession
+
+    def scalar(df: DataFrame, expr) -> F.Column:
+        return df.agg(expr).scalar()
+
+    names = name_classes(stg)
+    organizations = stg.select(NAME, "organization_class").distinct()
+    conditions = stg.select(F.explode(list_tokens("conditions")).alias("c")).distinct()
+    interventions = stg.select(
+        F.explode(list_tokens("interventions")).alias("i"), text_digest("intervention_description").alias("d")
+    ).distinct()
+    return spark.range(1).select(
+        scalar(names, F.coalesce(F.sum(F.col("records") * F.col("classes")), F.lit(0)))
+        .cast("bigint")
+        .alias("total_trials"),
+        scalar(organizations, F.count(F.lit(1))).alias("total_organizations"),
+        scalar(conditions, F.count(F.lit(1))).alias("total_conditions"),
+        scalar(interventions, F.count(F.lit(1))).alias("total_interventions"),
+    )
+
+
 # -- audits of the loader's quirks ----------------------------------------------------
 
 
