@@ -48,10 +48,13 @@ def surrogate_keys(
         _BUCKET,
         (F.sum("__n").over(Window.orderBy(_BUCKET)) - F.col("__n")).alias("__offset"),
     )
+    # A null-safe join condition adds no inferred filter to the ranked side,
+    # so both uses of the ranked rows stay identical and share one shuffle.
+    offsets = offsets.withColumnRenamed(_BUCKET, "__offset_bucket")
     return (
-        ranked.join(F.broadcast(offsets), _BUCKET)
+        ranked.join(F.broadcast(offsets), ranked[_BUCKET].eqNullSafe(offsets["__offset_bucket"]))
         .withColumn(id_col, (F.col("__offset") + F.col(_RANK) + F.lit(start - 1)).cast("bigint"))
-        .drop(_BUCKET, _RANK, "__offset")
+        .drop(_BUCKET, _RANK, "__offset", "__offset_bucket")
     )
 
 
