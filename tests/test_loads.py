@@ -28,7 +28,7 @@ def test_file_validation_and_ingest(spark):
         (1, "a.csv", HEADER + "\n" + _record('"Acme, Inc."') + "\n" + _record('""') + "\n"),
         (2, "b.csv", HEADER + "\n"),
         (3, "c.csv", HEADER + "\n" + _record("A") + "\n" + _record("B", 15) + "\n"),
-        (4, "d.csv", "﻿" + HEADER + "\r\n" + _record('"two\r\nlines"') + "\r\n" + _record("") ),
+        (4, "d.csv", "\ufeff" + HEADER + "\r\n" + _record('"two\r\nlines"') + "\r\n" + _record("") ),
     ]
     files = spark.createDataFrame(
         [(i, n, b) for i, n, b in bodies], "file_id bigint, file_name string, body string"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trialspark import schemas
 from trialspark.plans import build, checks, registry, reports
-from trialspark.plans.model import build_trial_conditions, build_trial_interventions, condition_tokens
+from trialspark.plans.model import condition_tokens
 from trialspark.sources import export_files as ef
 from trialspark.sources.snapshot import sample_snapshot
 from trialspark.sources.tables import (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialspark.plans.registry import record_digest
 from trialspark.schemas import STAGING_COLUMNS
 from trialspark.sources.snapshot import table_exists
-from trialspark.streaming.sinks import EPOCH, append_epoch, run_until_caught_up
+from trialspark.streaming.sinks import append_epoch, run_until_caught_up
 
 _BATCH_TS = "__batch_ts"
 
@@ -55,6 +55,3 @@ def emitted_records(spark: SparkSession, location: str, like: DataFrame) -> Data
     if not table_exists(spark, location):
         return spark.createDataFrame([], like.select(*cols).schema)
     return spark.read.parquet(location).select(*cols)
-
-
-__all__ = ["EPOCH", "emitted_records", "first_sightings", "run_first_seen"]
