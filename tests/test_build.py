@@ -40,9 +40,19 @@ WITH s AS (
 """
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    import os
+
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
+
+
 @pytest.fixture(scope="module")
-def built(spark, sf001, tmp_path_factory):
-    stg = staging(spark, sf001)
+def built(spark, folder, tmp_path_factory):
+    stg = staging(spark, folder)
     return build.normalize(stg, str(tmp_path_factory.mktemp("model")))
 
 
@@ -54,19 +64,19 @@ def _sql_rows(con, sql):
     return normalize(con.execute(SQL_MODEL + sql).fetchall(), ordered=False)
 
 
-def test_trials(built, sf001):
+def test_trials(built, folder):
     m = built
     got = m.trials.join(m.organizations, "organization_id").select(
         "brief_title", "full_title", "phase", "organization_name", "organization_class"
     )
     want = _sql_rows(
-        duck(sf001),
+        duck(folder),
         "SELECT brief_title, full_title, phases, organization_full_name, organization_class FROM trials",
     )
     assert _spark_rows(got) == want
 
 
-def test_trial_conditions(built, sf001):
+def test_trial_conditions(built, folder):
     m = built
     got = (
         m.trial_conditions.join(m.trials, "trial_id")
@@ -75,13 +85,13 @@ def test_trial_conditions(built, sf001):
         .select("full_title", "organization_class", "condition_name")
     )
     want = _sql_rows(
-        duck(sf001),
+        duck(folder),
         "SELECT t.full_title, t.organization_class, tc.condition_name FROM tc JOIN trials t USING (tid)",
     )
     assert _spark_rows(got) == want
 
 
-def test_trial_interventions(built, sf001):
+def test_trial_interventions(built, folder):
     m = built
     got = (
         m.trial_interventions.join(m.trials, "trial_id")
@@ -91,7 +101,7 @@ def test_trial_interventions(built, sf001):
         .count()
     )
     want = _sql_rows(
-        duck(sf001),
+        duck(folder),
         "SELECT t.full_title, t.organization_class, ti.intervention_name, count(*) "
         "FROM ti JOIN trials t USING (tid) GROUP BY ALL",
     )
