@@ -1,34 +1,39 @@
 """Emitting each distinct export record once as the stream goes on.
 
 Records are keyed by a SHA-256 digest of their 16 columns.  A streaming
-aggregation per digest keeps, in checkpointed state, the record, its
-earliest landing time and the first and last micro-batch that saw it;
-each micro-batch emits the records first seen in it, with their earliest
-landing time within that micro-batch, and appends them once per epoch.  A
-record delivered again later (any number of days) only updates state and
-is never emitted twice.
+aggregation per digest keeps, in checkpointed state, only the digest, the
+earliest landing time and the first and last micro-batch that saw it -- some
+60 bytes per distinct record, however long its text.  Each micro-batch
+emits the records first seen in it: their text is fetched from the landed
+files by a scan limited to the micro-batch's landing-time range (Parquet
+statistics skip the other files) and matched on digest and landing time.
+Every emitted record is appended once per epoch; a record delivered again
+later (any number of days) only updates state and is never emitted twice.
+
+The landed files must stay in the folder until the stream has passed them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark.plans.registry import record_digest
 from trialspark.schemas import STAGING_COLUMNS
 from trialspark.sources.snapshot import table_exists
-from trialspark.streaming.sinks import append_epoch, run_until_caught_up
+from trialspark.streaming.sinks import append_epoch, epoch_stored, run_until_caught_up
 
 _BATCH_TS = "__batch_ts"
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Per record digest: the record, first_received_at and batch markers (streaming)."""
+    """Per record digest: first_received_at and first/last batch markers (streaming)."""
     return (
         stream.withColumn(_BATCH_TS, F.current_timestamp())
         .groupBy(record_digest().alias("record_key"))
         .agg(
-            *(F.first(c).alias(c) for c in STAGING_COLUMNS),
             F.min("received_at").alias("first_received_at"),
             F.min(_BATCH_TS).alias("__first_batch"),
             F.max(_BATCH_TS).alias("__last_batch"),
@@ -36,14 +41,37 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_first_seen(stream: DataFrame, location: str, checkpoint: str) -> None:
+def run_first_seen(
+    stream: DataFrame, landed: Callable[[], DataFrame], location: str, checkpoint: str
+) -> None:
+    """Run the dedup stream; ``landed`` reads the stream's files as a table."""
     emit = append_epoch(location)
 
     def emit_new(batch: DataFrame, epoch: int) -> None:
-        new = batch.where(F.col("__first_batch") == F.col("__last_batch")).drop(
-            "__first_batch", "__last_batch"
-        )
-        emit(new, epoch)
+        spark = batch.sparkSession
+        if epoch_stored(spark, location, epoch):
+            return
+        new = batch.where(F.col("__first_batch") == F.col("__last_batch")).select(
+            F.col("record_key").alias("__key"), F.col("first_received_at").alias("__at")
+        ).persist()
+        try:
+            lo, hi = new.agg(F.min("__at"), F.max("__at")).first()
+            if lo is None:
+                return
+            raw = landed().where(F.col("received_at").between(lo, hi))
+            records = (
+                raw.select(*STAGING_COLUMNS, "received_at", record_digest().alias("record_key"))
+                .join(
+                    new,
+                    (F.col("record_key") == F.col("__key")) & (F.col("received_at") == F.col("__at")),
+                    "left_semi",
+                )
+                .dropDuplicates(["record_key"])
+                .select(*STAGING_COLUMNS, F.col("received_at").alias("first_received_at"), "record_key")
+            )
+            emit(records, epoch)
+        finally:
+            new.unpersist()
 
     writer = first_sightings(stream).writeStream.outputMode("update").foreachBatch(emit_new)
     run_until_caught_up(writer, checkpoint)
