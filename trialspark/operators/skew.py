@@ -72,15 +72,16 @@ def salted_join(
     of its columns by default); hashing keeps the choice deterministic, so a
     recomputed task sends every row to the same place.  ``hot`` may pass a
     precomputed hot-key table (columns ``on``); otherwise it is found with
-    :func:`hot_keys`.  The hot-key table is broadcast: it holds at most
-    ``max_keys`` rows.
+    :func:`hot_keys`.  The hot-key table holds at most ``max_keys`` rows; it
+    is computed once and broadcast.
     """
     on = list(on)
     if hot is None:
         hot = hot_keys(big, on, min_rows, max_keys)
     else:
         hot = hot.select(*on).distinct().limit(max_keys).withColumn(_HOT, F.lit(True))
-    hot = F.broadcast(hot)
+    # At most ``max_keys`` rows: fetched once, then broadcast to both sides.
+    hot = F.broadcast(big.sparkSession.createDataFrame(hot.collect(), hot.schema))
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]
     if not salt_cols:
         salt_cols = list(big.columns)
@@ -143,14 +144,12 @@ def expanding_join(
     if salts == 1:
         # No key outgrows a task: a plain join over enough partitions.
         return big.repartition(partitions, *on).join(small.repartition(partitions, *on), on)
-    # At most ``max_keys`` rows, so they are fetched once and broadcast.
-    hot_rows = (
+    hot = (
         per_key.where(F.col("__out") > rows_per_task)
         .orderBy(F.col("__out").desc())
         .limit(max_keys)
         .select(*on)
     )
-    hot = spark.createDataFrame(hot_rows.collect(), hot_rows.schema)
     return salted_join(
         big, small, on, salt_by=salt_by, salts=salts, hot=hot, max_keys=max_keys, partitions=partitions
     )
