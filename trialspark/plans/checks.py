@@ -86,6 +86,18 @@ def require_valid(m: Model, prefix: str = "") -> DataFrame:
     return result
 
 
+def require_table_keys(name: str, table: DataFrame, parents: dict[str, DataFrame]) -> None:
+    """Fail unless ``table``'s primary key holds and its references to ``parents`` resolve."""
+    keys = schemas.PRIMARY_KEYS[name]
+    if primary_key_violations(table, keys).limit(1).count():
+        raise ValueError(f"{name}: NULL or repeated {', '.join(keys)}")
+    for child, col, parent, parent_col in schemas.FOREIGN_KEYS:
+        if child == name and parent in parents:
+            v = foreign_key_violations(table, parents[parent], col, parent_col)
+            if v.limit(1).count():
+                raise ValueError(f"{name}.{col} refers to missing {parent} rows")
+
+
 def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name and row_count for each named table (0 for an empty one)."""
     return _union(

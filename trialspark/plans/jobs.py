@@ -256,7 +256,9 @@ def registry_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build.write_organizations(staging(spark, data_dir), new_run_dir(spark, "model"))
+    orgs = build.write_organizations(staging(spark, data_dir), new_run_dir(spark, "model"))
+    checks.require_table_keys("organizations", orgs, {})
+    return orgs
 
 
 def build_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,17 +267,22 @@ def build_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_run_dir(spark, "model")
     orgs = build.write_organizations(stg, location)
     trials = build.write_trials(stg, orgs, location)
+    checks.require_table_keys("trials", trials, {"organizations": orgs})
     return trials.join(orgs, "organization_id").select(
         *(f.name for f in schemas.TRIALS.fields), "organization_name", "organization_class"
     )
 
 
 def build_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build.write_conditions(staging(spark, data_dir), new_run_dir(spark, "model"))
+    conditions = build.write_conditions(staging(spark, data_dir), new_run_dir(spark, "model"))
+    checks.require_table_keys("conditions", conditions, {})
+    return conditions
 
 
 def build_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build.write_interventions(staging(spark, data_dir), new_run_dir(spark, "model"))
+    interventions = build.write_interventions(staging(spark, data_dir), new_run_dir(spark, "model"))
+    checks.require_table_keys("interventions", interventions, {})
+    return interventions
 
 
 def build_trial_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +292,7 @@ def build_trial_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = build.write_trials(stg, build.write_organizations(stg, location), location)
     conditions = build.write_conditions(stg, location)
     links = build.write_trial_conditions(stg, trials, conditions, location)
+    checks.require_table_keys("trial_conditions", links, {"trials": trials, "conditions": conditions})
     return (
         links.join(trials.select("trial_id", "brief_title"), "trial_id")
         .join(conditions, "condition_id")
@@ -299,6 +307,9 @@ def build_trial_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = build.write_trials(stg, build.write_organizations(stg, location), location)
     interventions = build.write_interventions(stg, location)
     links = build.write_trial_interventions(stg, trials, interventions, location)
+    checks.require_table_keys(
+        "trial_interventions", links, {"trials": trials, "interventions": interventions}
+    )
     return (
         links.join(trials.select("trial_id", "brief_title"), "trial_id")
         .join(interventions, "intervention_id")
