@@ -240,6 +240,10 @@ def registry_condition_trial_counts(spark: SparkSession, data_dir: str) -> DataF
     return registry.registry_condition_trial_counts(staging(spark, data_dir))
 
 
+def registry_intervention_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_intervention_usage_counts(staging(spark, data_dir))
+
+
 def registry_trials_by_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_trials_by_study_type(staging(spark, data_dir))
 

@@ -230,6 +230,20 @@ def registry_condition_trial_counts(stg: DataFrame) -> DataFrame:
     )
 
 
+def registry_intervention_usage_counts(stg: DataFrame) -> DataFrame:
+    """Links per intervention name as the model would hold them, with its variants."""
+    linked = _title_weighted_counts(stg, "interventions", "intervention_name")
+    return (
+        linked.join(intervention_variants(stg).select("intervention_name", "variants"), "intervention_name")
+        .select(
+            "intervention_name",
+            (F.col("trials") * F.col("variants")).cast("bigint").alias("usage_count"),
+            F.col("variants").cast("bigint").alias("variants"),
+        )
+        .where(F.col("usage_count") > 0)
+    )
+
+
 def registry_trials_by_study_type(stg: DataFrame) -> DataFrame:
     counts = _weighted_by_classes(stg, "study_type", "study_type").where(F.col("trials") > 0)
     return sort_by_count(counts, "trials", ["study_type"])
