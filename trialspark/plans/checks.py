@@ -86,10 +86,13 @@ def require_valid(m: Model, prefix: str = "") -> DataFrame:
     return result
 
 
-def require_table_keys(name: str, table: DataFrame, parents: dict[str, DataFrame]) -> None:
-    """Fail unless ``table``'s primary key holds and its references to ``parents`` resolve."""
+def require_table_keys(
+    name: str, table: DataFrame, parents: dict[str, DataFrame], primary: bool = True
+) -> None:
+    """Fail unless ``table``'s references to ``parents`` resolve and, with
+    ``primary``, its primary key holds."""
     keys = schemas.PRIMARY_KEYS[name]
-    if primary_key_violations(table, keys).limit(1).count():
+    if primary and primary_key_violations(table, keys).limit(1).count():
         raise ValueError(f"{name}: NULL or repeated {', '.join(keys)}")
     for child, col, parent, parent_col in schemas.FOREIGN_KEYS:
         if child == name and parent in parents:

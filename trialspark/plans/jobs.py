@@ -271,7 +271,7 @@ def build_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_run_dir(spark, "model")
     orgs = build.write_organizations(stg, location)
     trials = build.write_trials(stg, orgs, location)
-    checks.require_table_keys("trials", trials, {"organizations": orgs})
+    checks.require_table_keys("trials", trials, {"organizations": orgs}, primary=False)
     return trials.join(orgs, "organization_id").select(
         *(f.name for f in schemas.TRIALS.fields), "organization_name", "organization_class"
     )
@@ -296,7 +296,9 @@ def build_trial_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = build.write_trials(stg, build.write_organizations(stg, location), location)
     conditions = build.write_conditions(stg, location)
     links = build.write_trial_conditions(stg, trials, conditions, location)
-    checks.require_table_keys("trial_conditions", links, {"trials": trials, "conditions": conditions})
+    checks.require_table_keys(
+        "trial_conditions", links, {"trials": trials, "conditions": conditions}, primary=False
+    )
     return (
         links.join(trials.select("trial_id", "brief_title"), "trial_id")
         .join(conditions, "condition_id")
@@ -312,7 +314,7 @@ def build_trial_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     interventions = build.write_interventions(stg, location)
     links = build.write_trial_interventions(stg, trials, interventions, location)
     checks.require_table_keys(
-        "trial_interventions", links, {"trials": trials, "interventions": interventions}
+        "trial_interventions", links, {"trials": trials, "interventions": interventions}, primary=False
     )
     return (
         links.join(trials.select("trial_id", "brief_title"), "trial_id")
