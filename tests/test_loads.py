@@ -96,3 +96,26 @@ def test_refresh_totals(spark, sf001):
     assert totals["total_organizations"] == staged.select(
         "organization_full_name", "organization_class"
     ).distinct().count()
+
+
+def test_incremental_load_resumes_after_a_failure(spark, sf001, tmp_path, monkeypatch):
+    export = registry_export(spark, sf001)
+    batches = [r[0] for r in export.select("batch_id").distinct().orderBy("batch_id").collect()]
+    location = str(tmp_path / "inc")
+    build.incremental_load(export, location, batches[:1])
+    real_insert = build.insert_if_absent
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("made-up failure after the trials were appended")
+
+    # The second batch fails once its trials are stored, before any link.
+    monkeypatch.setattr(build, "insert_if_absent", crash)
+    try:
+        build.incremental_load(export, location, batches[:2])
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(build, "insert_if_absent", real_insert)
+    resumed = build.incremental_load(export, location, batches)
+    full = build.normalize(staging(spark, sf001), str(tmp_path / "full"))
+    for a, b in zip(_content(resumed), _content(full)):
+        assert _same_rows(a, b)

@@ -158,7 +158,7 @@ def incremental_load(export: DataFrame, location: str, batch_ids: list[int]) ->
             continue
         seen = export.where(F.col("batch_id") <= b)
         batch = export.where(F.col("batch_id") == b)
-        add_batch(spark, seen, batch, location)
+        add_batch(spark, seen, batch, location, batch_starts(spark, location, b))
         append_rows(
             spark.range(1).select(F.lit(b).cast("bigint").alias("batch_id")),
             f"{location}/_loaded_batches",
@@ -184,11 +184,34 @@ def _max_id(spark, location: str, id_col: str) -> int:
     return spark.read.parquet(location).agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
 
 
-def _append_new(spark, location: str, name: str, fresh: DataFrame, keys: list[str]) -> int:
-    """Append the distinct rows of ``fresh`` whose natural key is not stored yet.
+def batch_starts(spark, location: str, batch_key: int) -> dict[str, int]:
+    """The first trial and intervention ids a batch may create.
 
-    Returns the first id given to the new rows.
+    Recorded before the batch writes anything and read back on a rerun, so
+    "created by this batch" means the same rows after a failure part-way.
     """
+    target = f"{location}/_batch_starts"
+    if table_exists(spark, target):
+        row = spark.read.parquet(target).where(F.col("batch_key") == batch_key).first()
+        if row is not None:
+            return {"trials": row.trials, "interventions": row.interventions}
+    starts = {
+        "trials": _max_id(spark, f"{location}/trials", "trial_id") + 1,
+        "interventions": _max_id(spark, f"{location}/interventions", "intervention_id") + 1,
+    }
+    append_rows(
+        spark.range(1).select(
+            F.lit(batch_key).cast("bigint").alias("batch_key"),
+            F.lit(starts["trials"]).cast("bigint").alias("trials"),
+            F.lit(starts["interventions"]).cast("bigint").alias("interventions"),
+        ),
+        target,
+    )
+    return starts
+
+
+def _append_new(spark, location: str, name: str, fresh: DataFrame, keys: list[str]) -> None:
+    """Append the distinct rows of ``fresh`` whose natural key is not stored yet."""
     id_col = schemas.PRIMARY_KEYS[name][0]
     target = f"{location}/{name}"
     new = fresh.select(*keys).distinct()
@@ -197,13 +220,15 @@ def _append_new(spark, location: str, name: str, fresh: DataFrame, keys: list[st
     start = _max_id(spark, target, id_col) + 1
     ided = surrogate_keys(new, id_col, keys, start=start)
     append_rows(ided.select(*(f.name for f in schemas.MODEL_SCHEMAS[name].fields)), target)
-    return start
 
 
-def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
+def add_batch(
+    spark, seen: DataFrame, batch: DataFrame, location: str, starts: dict[str, int]
+) -> None:
     """Add the records of ``batch`` to the model under ``location``.
 
-    ``seen`` holds every record delivered so far, ``batch`` included.  Each
+    ``seen`` holds every record delivered so far, ``batch`` included, and
+    ``starts`` the batch's first new ids (see :func:`batch_starts`).  Each
     step inserts only what is missing, so repeating a batch is harmless.
     """
     _append_new(
@@ -220,7 +245,7 @@ def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
         batch.select(F.explode(list_tokens("conditions")).alias("condition_name")),
         ["condition_name"],
     )
-    first_intervention = _append_new(
+    _append_new(
         spark,
         location,
         "interventions",
@@ -260,7 +285,7 @@ def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
     # created for earlier records whose name gained a class.
     touched = (
         batch.select("brief_title")
-        .unionByName(trials.where(F.col("trial_id") >= start).select("brief_title"))
+        .unionByName(trials.where(F.col("trial_id") >= starts["trials"]).select("brief_title"))
         .where(F.col("brief_title").isNotNull())
         .distinct()
     )
@@ -276,7 +301,7 @@ def add_batch(spark, seen: DataFrame, batch: DataFrame, location: str) -> None:
     # its name, so those titles are relinked too.
     interventions = spark.read.parquet(f"{location}/interventions")
     new_names = (
-        interventions.where(F.col("intervention_id") >= first_intervention)
+        interventions.where(F.col("intervention_id") >= starts["interventions"])
         .select("intervention_name")
         .distinct()
     )
