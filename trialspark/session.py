@@ -19,6 +19,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.showConsoleProgress": "false",
+    # No web server by default; pass {"spark.ui.enabled": "true"} to get one.
+    "spark.ui.enabled": "false",
 }
 
 
