@@ -52,3 +52,17 @@ def test_null_filters_reach_the_scan(spark, small):
 def test_top_k_without_full_sort(spark, small):
     plan = _plan(jobs.top_conditions(spark, small))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_single_partition_steps_see_only_bucket_sizes(spark, small):
+    from trialspark.plans.model import build_organizations
+    from trialspark.sources.tables import staging
+
+    df = build_organizations(staging(spark, small))
+    df.collect()
+    lines = _plan(df).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        # The row right under the exchange is the per-bucket size aggregate.
+        assert "HashAggregate(keys=[__id_bucket" in lines[i + 1]
