@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with the reference SQL run in DuckDB."""
+"""Helpers to compare a Spark result with its SQL definition run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, against brute-force versions."""
+"""Queries without an SQL definition, against brute-force versions."""
 
 from __future__ import annotations
 

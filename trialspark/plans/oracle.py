@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Plain SQL definitions (DuckDB dialect) stating what each query returns.
 
 Each ``sql/<query>.sql`` file is the plain relational definition of one
 query over the stored tables, registered as views under their table names.
