@@ -124,7 +124,8 @@ def expanding_join(
     product of their row counts, which can dwarf both inputs.  One pass over
     the key columns counts rows per key on each side (partially aggregated,
     so it is cheap) and gives the output per key.  From it: the number of
-    partitions (about ``rows_per_task`` output rows each), the keys whose
+    partitions (about ``rows_per_task`` rows each, counting the larger of
+    output and input rows), the keys whose
     own output exceeds one task (at most ``max_keys``, the most productive
     ones), and how many sub-keys to split them over.  The join itself is
     then :func:`salted_join`.
@@ -134,12 +135,20 @@ def expanding_join(
     left = big.groupBy(*on).agg(F.count(F.lit(1)).alias("__l"))
     right = small.groupBy(*on).agg(F.count(F.lit(1)).alias("__r"))
     per_key = left.join(right, on).select(*on, (F.col("__l") * F.col("__r")).alias("__out"))
-    stats = per_key.agg(
-        F.coalesce(F.sum("__out"), F.lit(0)).alias("total"),
-        F.coalesce(F.max("__out"), F.lit(0)).alias("largest"),
-    ).first()
+    # One pass gives the output and input sizes: both sides are shuffled, so
+    # a join with a small output but a large input still needs the width.
+    stats = (
+        left.join(right, on, "full_outer")
+        .agg(
+            F.coalesce(F.sum(F.col("__l") * F.col("__r")), F.lit(0)).alias("total"),
+            F.coalesce(F.max(F.col("__l") * F.col("__r")), F.lit(0)).alias("largest"),
+            (F.coalesce(F.sum("__l"), F.lit(0)) + F.coalesce(F.sum("__r"), F.lit(0))).alias("inputs"),
+        )
+        .first()
+    )
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(MAX_PARTITIONS, max(floor, -(-stats.total // rows_per_task)))
+    rows = max(stats.total, stats.inputs)
+    partitions = min(MAX_PARTITIONS, max(floor, -(-rows // rows_per_task)))
     salts = min(MAX_SALTS, max(1, -(-stats.largest // rows_per_task)))
     if salts == 1:
         # No key outgrows a task: a plain join over enough partitions.
