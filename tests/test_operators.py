@@ -78,3 +78,21 @@ def test_snapshot_is_frozen_sub_multiset(spark, sf001, scratch):
     cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"i.{c}")) for c in sample.columns]
     joined = counted.join(inp, cond, "left")
     assert joined.where(F.col("i.count").isNull() | (F.col("i.count") < F.col("s.count"))).count() == 0
+
+
+def test_expanding_join_equals_plain_join(spark):
+    from trialspark.operators.skew import expanding_join
+
+    # A key with many rows on both sides multiplies; another is one-sided.
+    left = spark.range(0, 2000).select(
+        F.when(F.col("id") % 4 == 0, F.lit("many")).otherwise((F.col("id") % 97).cast("string")).alias("k"),
+        F.col("id").alias("a"),
+    )
+    right = spark.range(0, 300).select(
+        F.when(F.col("id") % 2 == 0, F.lit("many")).otherwise((F.col("id") % 31).cast("string")).alias("k"),
+        F.col("id").alias("b"),
+    )
+    plain = left.join(right, "k").select("k", "a", "b")
+    for rows_per_task in (100, 10_000_000):
+        got = expanding_join(left, right, ["k"], salt_by=["a"], rows_per_task=rows_per_task)
+        assert _rows(got.select("k", "a", "b")) == _rows(plain)
