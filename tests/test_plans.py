@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -25,7 +27,11 @@ REPORTS = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +65,6 @@ def test_single_partition_steps_see_only_bucket_sizes(spark, small):
     from trialspark.sources.tables import staging
 
     df = build_organizations(staging(spark, small))
-    df.collect()
     lines = _plan(df).splitlines()
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert singles
