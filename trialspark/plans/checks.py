@@ -78,12 +78,13 @@ def validate(m: Model, prefix: str = "") -> DataFrame:
 
 def require_valid(m: Model, prefix: str = "") -> DataFrame:
     """Run :func:`validate` and fail unless all eleven checks pass."""
-    result = validate(m, prefix).cache()
-    failed = result.where(~F.col("passed")).select("check_name", "violating_rows").collect()
+    result = validate(m, prefix)
+    rows = result.collect()  # eleven rows
+    failed = [r for r in rows if not r.passed]
     if failed:
         detail = ", ".join(f"{r.check_name} ({r.violating_rows} rows)" for r in failed)
         raise ValueError(f"model fails key checks: {detail}")
-    return result
+    return result.sparkSession.createDataFrame(rows, result.schema)
 
 
 def require_table_keys(
