@@ -185,7 +185,7 @@ def _max_id(spark, location: str, id_col: str) -> int:
 
 
 def batch_starts(spark, location: str, batch_key: int) -> dict[str, int]:
-    """The first trial and intervention ids a batch may create.
+    """The first organization, trial and intervention ids a batch may create.
 
     Recorded before the batch writes anything and read back on a rerun, so
     "created by this batch" means the same rows after a failure part-way.
@@ -194,14 +194,20 @@ def batch_starts(spark, location: str, batch_key: int) -> dict[str, int]:
     if table_exists(spark, target):
         row = spark.read.parquet(target).where(F.col("batch_key") == batch_key).first()
         if row is not None:
-            return {"trials": row.trials, "interventions": row.interventions}
+            return {
+                "organizations": row.organizations,
+                "trials": row.trials,
+                "interventions": row.interventions,
+            }
     starts = {
+        "organizations": _max_id(spark, f"{location}/organizations", "organization_id") + 1,
         "trials": _max_id(spark, f"{location}/trials", "trial_id") + 1,
         "interventions": _max_id(spark, f"{location}/interventions", "intervention_id") + 1,
     }
     append_rows(
         spark.range(1).select(
             F.lit(batch_key).cast("bigint").alias("batch_key"),
+            F.lit(starts["organizations"]).cast("bigint").alias("organizations"),
             F.lit(starts["trials"]).cast("bigint").alias("trials"),
             F.lit(starts["interventions"]).cast("bigint").alias("interventions"),
         ),
@@ -256,20 +262,22 @@ def add_batch(
         ["intervention_name", "description"],
     )
     orgs = spark.read.parquet(f"{location}/organizations")
-    names = batch.where(F.col("organization_full_name").isNotNull()).select(
-        "organization_full_name"
-    ).distinct()
-    scope = seen.join(names, "organization_full_name", "left_semi")
+    # Trials owed by this batch: its own records times every organization of
+    # their name, and earlier records of a name times the classes the batch
+    # adds to it.  Those already stored by an earlier attempt of this batch
+    # (ids from the batch's recorded start on) are not owed again.
+    new_orgs = orgs.where(F.col("organization_id") >= starts["organizations"])
+    gained = new_orgs.select(F.col("organization_name").alias("organization_full_name")).distinct()
     cols = [c for c in _TRIAL_COLUMNS if c != "trial_id"]
-    owed = build_trials(scope, orgs).select(*cols)
+    earlier = seen.join(gained, "organization_full_name", "left_semi").exceptAll(
+        batch.join(gained, "organization_full_name", "left_semi")
+    )
+    owed = build_trials(batch, orgs).select(*cols).unionByName(
+        build_trials(earlier, new_orgs).select(*cols)
+    )
     trials_path = f"{location}/trials"
     if table_exists(spark, trials_path):
-        scope_orgs = orgs.join(
-            names.withColumnRenamed("organization_full_name", "organization_name"),
-            "organization_name",
-            "left_semi",
-        ).select("organization_id")
-        stored = spark.read.parquet(trials_path).join(scope_orgs, "organization_id", "left_semi")
+        stored = spark.read.parquet(trials_path).where(F.col("trial_id") >= starts["trials"])
         owed = owed.exceptAll(stored.select(*cols))
     # Fix the owed rows on shared storage before numbering them, so a retried
     # task sees the same rows in the same order.
