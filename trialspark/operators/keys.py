@@ -35,7 +35,11 @@ def surrogate_keys(
     """
     spark = df.sparkSession
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # At least one bucket per core, so each window task sorts a slice.
+        buckets = max(
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            spark.sparkContext.defaultParallelism,
+        )
     keyed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order_by), F.lit(buckets)))
     order = [F.col(c).asc_nulls_last() for c in order_by]
     ranked = keyed.withColumn(
