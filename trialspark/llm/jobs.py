@@ -42,6 +42,13 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_texts(read(spark, data_dir, "documents"), piece_model())
 
 
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents with similar word shingles."""
+    from trialspark.llm.similar_sets import similar_groups as groups
+
+    return groups(read(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     from trialspark.llm.host_boilerplate import extract_main_text
