@@ -126,17 +126,16 @@ def _pair_rows(columns: dict[str, list]) -> dict[str, list]:
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (a, b): the smallest node that links lead to.
 
-    Each round points nodes to the smallest neighbour and then shortens the
-    paths, so the number of rounds grows with the logarithm of a chain's length.
+    Each round hangs a node and all its neighbours on the smallest of them, which
+    also shortens paths, until every node hangs on one that hangs on nothing.
     """
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        # All larger neighbours of a node, and the node itself, now hang on its smallest neighbour.
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        small = least.where("m < a").select("a", F.col("m").alias("b"))
-        following = stored(large.unionByName(small).where("a != b").distinct(), "links")
+        # A node and all its neighbours now hang on the smallest of them.
+        moved = both.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        following = stored(moved.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct(), "links")
         heads = following.select(F.col("b").alias("a")).distinct()
         unsettled = following.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a").unionByName(
             following.select("a").distinct().join(heads, "a", "left_semi")
