@@ -29,9 +29,9 @@ def lower_words(text: str | None) -> list[bytes]:
 
 
 def map_rows(
-    df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str
+    df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str, rows: int = 500
 ) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df`` as columns of Python values."""
+    """Apply ``function`` to ``rows`` rows of ``df`` at a time, as columns of Python values."""
     from pyspark.sql.types import _parse_datatype_string
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -39,8 +39,8 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 yield pa.RecordBatch.from_pydict(function(part.to_pydict()), schema=arrow)
 
     return df.mapInArrow(run, schema)

@@ -84,3 +84,10 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     from trialspark.llm.compression_rules import compression_quality as rules
 
     return rules(read(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    from trialspark.llm.backoff_model import score_texts
+
+    return score_texts(read(spark, data_dir, "documents").withColumn("held_out", held_out(7, 2)))
