@@ -91,3 +91,15 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from trialspark.llm.backoff_model import score_texts
 
     return score_texts(read(spark, data_dir, "documents").withColumn("held_out", held_out(7, 2)))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once strings found elsewhere are removed."""
+    from trialspark.llm.repeated_strings import remove_repeated_strings
+
+    cut = remove_repeated_strings(read(spark, data_dir, "documents"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
