@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle_compare import normalize
@@ -10,7 +11,7 @@ from trialspark.operators.keys import (
     primary_key_violations,
     surrogate_keys,
 )
-from trialspark.operators.skew import hot_keys, salted_join
+from trialspark.operators.skew import expanding_join, key_parts
 from trialspark.sources.snapshot import insert_if_absent, sample_snapshot
 
 
@@ -29,20 +30,23 @@ def test_surrogate_keys_dense_and_stable(spark):
     assert sorted(r.sid for r in c.collect()) == list(range(101, 5101))
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One key holds a third of the rows; another is absent on the small side.
-    big = spark.range(0, 3000).select(
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_hot_keys_on_either_side_are_split(spark, hot_side):
+    # One key holds a third of one side's rows; another has rows on one side only.
+    many = spark.range(0, 3000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("k"),
         F.col("id").alias("v"),
     )
-    small = spark.createDataFrame(
+    few = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("7", 3), (None, 4)] + [(str(i), 10 + i) for i in range(20)], "k string, w int"
     )
-    plain = big.join(small, "k")
-    hot = hot_keys(big, ["k"], min_rows=500)
-    assert [r.k for r in hot.collect()] == ["hot"]
-    salted = salted_join(big, small, ["k"], salt_by=["v"], salts=8, min_rows=500)
-    assert _rows(salted.select("k", "v", "w")) == _rows(plain.select("k", "v", "w"))
+    left, right = (many, few) if hot_side == "left" else (few, many)
+    hot, partitions = key_parts(left, right, ["k"], 100)
+    rows = hot.collect()
+    assert [(r.k, r["__parts"], r["__split_left"]) for r in rows] == [("hot", 20, hot_side == "left")]
+    assert len(rows) < partitions
+    got = expanding_join(left, right, ["k"], rows_per_task=100)
+    assert _rows(got.select("k", "v", "w")) == _rows(many.join(few, "k").select("k", "v", "w"))
 
 
 def test_primary_and_foreign_key_checks(spark):
@@ -81,8 +85,6 @@ def test_snapshot_is_frozen_sub_multiset(spark, sf001, scratch):
 
 
 def test_expanding_join_equals_plain_join(spark):
-    from trialspark.operators.skew import expanding_join
-
     # A key with many rows on both sides multiplies; another is one-sided.
     left = spark.range(0, 2000).select(
         F.when(F.col("id") % 4 == 0, F.lit("many")).otherwise((F.col("id") % 97).cast("string")).alias("k"),

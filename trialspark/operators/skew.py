@@ -3,171 +3,72 @@
 Registry data is skewed: one sponsor files a tenth of all records, a few
 generic titles recur everywhere, and ``Placebo`` carries dozens of
 description variants.  A plain shuffle join sends every row of a key to one
-task.  :func:`salted_join` finds the hot keys of the large side with a
-pre-aggregated count, spreads their rows over ``salts`` sub-keys, and
-replicates only the matching rows of the smaller side to every sub-key.
-Cold keys join as usual.  The result is exactly the plain join's.
+task.  :func:`expanding_join` counts the rows of each key on both sides, gives
+a key as many parts as it has tasks' worth of rows, spreads its larger side
+over them and repeats the other side's matching rows in each.  The result is
+exactly the plain join's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "__salt"
-_HOT = "__hot"
-
-# Defaults: a key is hot from this many rows on; at most this many hot keys
-# are salted (the hot-key table is broadcast, so its size must be bounded);
-# hotter keys beyond that bound fall back to the plain join path, which
-# adaptive execution can still split.
-HOT_MIN_ROWS = 200_000
-MAX_HOT_KEYS = 10_000
-SALTS = 32
-
-
-def hot_keys(
-    df: DataFrame,
-    on: Sequence[str],
-    min_rows: int = HOT_MIN_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """The (at most ``max_keys``) most frequent keys with ``min_rows`` rows or more.
-
-    The count is partially aggregated before its shuffle, so a hot key costs
-    one row per input partition.
-    """
-    counts = df.where(
-        F.lit(True) if not on else F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on))
-    ).groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
-    return (
-        counts.where(F.col("__rows") >= min_rows)
-        .orderBy(F.col("__rows").desc())
-        .limit(max_keys)
-        .select(*on, F.lit(True).alias(_HOT))
-    )
-
+# Rows one task should read or output.
+ROWS_PER_TASK = 1_000_000
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    salt_by: Sequence[str] | None = None,
-    salts: int = SALTS,
-    hot: DataFrame | None = None,
-    min_rows: int = HOT_MIN_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``on``, salting hot keys.
 
-    With ``partitions`` both sides are hash-partitioned on (key, sub-key)
-    into that many partitions, which the join then uses as they are; adaptive
-    execution does not merge them, so a join whose output dwarfs its input
-    keeps its width.
+def key_parts(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int) -> tuple[DataFrame, int]:
+    """Keys that outgrow a task, with their number of parts; and the partitions to join in.
 
-    ``salt_by`` names the ``big`` columns hashed to pick a row's sub-key (all
-    of its columns by default); hashing keeps the choice deterministic, so a
-    recomputed task sends every row to the same place.  ``hot`` may pass a
-    precomputed hot-key table (columns ``on``); otherwise it is found with
-    :func:`hot_keys`.  The hot-key table holds at most ``max_keys`` rows; it
-    is computed once and broadcast.
+    A key weighs as much as its output or its rows on either side, whichever is
+    most.  Only keys above ``rows_per_task`` are listed, so there are fewer of
+    them than partitions, however large the tables are.
     """
-    on = list(on)
-    if hot is None:
-        hot = hot_keys(big, on, min_rows, max_keys)
-    else:
-        hot = hot.select(*on).distinct().limit(max_keys).withColumn(_HOT, F.lit(True))
-    # At most ``max_keys`` rows: fetched once, then broadcast to both sides.
-    hot = F.broadcast(big.sparkSession.createDataFrame(hot.collect(), hot.schema))
-    salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]
-    if not salt_cols:
-        salt_cols = list(big.columns)
-    big_salted = big.join(hot, on, "left").select(
-        *big.columns,
-        F.when(F.col(_HOT), F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias(_SALT),
+    counts = (
+        left.groupBy(*on).agg(F.count(F.lit(1)).alias("__l"))
+        .join(right.groupBy(*on).agg(F.count(F.lit(1)).alias("__r")), list(on), "full_outer")
+        .na.fill(0, ["__l", "__r"])
     )
-    small_salted = small.join(hot, on, "left").select(
-        *small.columns,
-        F.explode(
-            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ).alias(_SALT),
+    weighed = counts.withColumn("__rows", F.greatest(F.col("__l") * F.col("__r"), "__l", "__r"))
+    total = weighed.agg(F.sum("__rows")).first()[0] or 0
+    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = weighed.where((F.col("__rows") > rows_per_task) & (F.col("__l") > 0) & (F.col("__r") > 0)).select(
+        *on,
+        F.ceil(F.col("__rows") / rows_per_task).cast("int").alias("__parts"),
+        (F.col("__l") >= F.col("__r")).alias("__split_left"),
     )
-    if partitions:
-        big_salted = big_salted.repartition(partitions, *on, _SALT)
-        small_salted = small_salted.repartition(partitions, *on, _SALT)
-    return big_salted.join(small_salted, [*on, _SALT], "inner").drop(_SALT)
-
-
-# Target output rows per task for joins that multiply rows.
-ROWS_PER_TASK = 1_000_000
-MAX_SALTS = 256
-MAX_PARTITIONS = 100_000
+    return hot, max(width, -(-total // rows_per_task))
 
 
 def expanding_join(
-    big: DataFrame,
-    small: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     on: Sequence[str],
     salt_by: Sequence[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
-    max_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Inner equi-join planned by the size of its output.
+    """Inner equi-join planned by the size of its input and output.
 
-    A join whose keys repeat on both sides outputs the sum over keys of the
-    product of their row counts, which can dwarf both inputs.  One pass over
-    the key columns counts rows per key on each side (partially aggregated,
-    so it is cheap) and gives the output per key.  From it: the number of
-    partitions (about ``rows_per_task`` rows each, counting the larger of
-    output and input rows), the keys whose
-    own output exceeds one task (at most ``max_keys``, the most productive
-    ones), and how many sub-keys to split them over.  The join itself is
-    then :func:`salted_join`.
+    ``salt_by`` names the ``left`` columns whose hash picks a row's part (all of
+    its columns by default); hashing keeps the choice deterministic, so a
+    recomputed task sends every row to the same place.  Both sides are
+    partitioned by key and part, and adaptive execution does not merge those
+    partitions, so a join whose output dwarfs its input keeps its width.
     """
     on = list(on)
-    spark = big.sparkSession
-    left = big.groupBy(*on).agg(F.count(F.lit(1)).alias("__l"))
-    right = small.groupBy(*on).agg(F.count(F.lit(1)).alias("__r"))
-    per_key = left.join(right, on).select(*on, (F.col("__l") * F.col("__r")).alias("__out"))
-    # One pass gives the output and input sizes: both sides are shuffled, so
-    # a join with a small output but a large input still needs the width.
-    stats = (
-        left.join(right, on, "full_outer")
-        .agg(
-            F.coalesce(F.sum(F.col("__l") * F.col("__r")), F.lit(0)).alias("total"),
-            F.coalesce(F.max(F.col("__l") * F.col("__r")), F.lit(0)).alias("largest"),
-            (F.coalesce(F.sum("__l"), F.lit(0)) + F.coalesce(F.sum("__r"), F.lit(0))).alias("inputs"),
-        )
-        .first()
-    )
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = max(stats.total, stats.inputs)
-    partitions = min(MAX_PARTITIONS, max(floor, -(-rows // rows_per_task)))
-    salts = min(MAX_SALTS, max(1, -(-stats.largest // rows_per_task)))
-    if salts == 1:
-        # No key outgrows a task: a plain join over enough partitions.
-        return big.repartition(partitions, *on).join(small.repartition(partitions, *on), on)
-    hot = (
-        per_key.where(F.col("__out") > rows_per_task)
-        .orderBy(F.col("__out").desc())
-        .limit(max_keys)
-        .select(*on)
-    )
-    return salted_join(
-        big, small, on, salt_by=salt_by, salts=salts, hot=hot, max_keys=max_keys, partitions=partitions
-    )
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Meant for stored tables, whose count is read from file metadata; larger
-    tables are left to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    hot, partitions = key_parts(left, right, on, rows_per_task)
+    # Fewer rows than partitions: computed once, then sent to both sides.
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot.collect(), hot.schema))
+
+    def parted(side: DataFrame, splits: Column, by: Sequence[str]) -> DataFrame:
+        every = F.sequence(F.lit(0), F.col("__parts") - 1)
+        one = F.array(F.pmod(F.xxhash64(*by), F.col("__parts")).cast("int"))
+        part = F.when(F.col("__parts").isNull(), F.array(F.lit(0))).when(splits, one).otherwise(every)
+        return side.join(hot, on, "left").select(*side.columns, F.explode(part).alias("__part")).repartition(partitions, *on, "__part")
+
+    a = parted(left, F.col("__split_left"), salt_by or left.columns)
+    b = parted(right, ~F.col("__split_left"), right.columns)
+    return a.join(b, [*on, "__part"]).drop("__part")

@@ -27,11 +27,7 @@ from pyspark.sql import functions as F
 from trialspark import schemas
 from trialspark.functions import list_tokens, parse_partial_date
 from trialspark.operators.keys import surrogate_keys
-from trialspark.operators.skew import bounded_broadcast, expanding_join, salted_join
-
-# Dimension tables up to this many rows are broadcast to the joins that
-# look names up; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
+from trialspark.operators.skew import expanding_join
 
 _ROW = "__row"
 
@@ -87,7 +83,7 @@ def build_trials(stg: DataFrame, organizations: DataFrame) -> DataFrame:
         "organization_name",
         "organization_class",
     ).where(F.col("organization_full_name").isNotNull())
-    joined = salted_join(
+    joined = expanding_join(
         records.where(F.col("organization_full_name").isNotNull()),
         orgs,
         ["organization_full_name"],
@@ -145,7 +141,7 @@ def build_trial_conditions(
     ids), so no final distinct is needed.
     """
     title_names = _title_tokens(stg, "conditions", "condition_name")
-    dim = bounded_broadcast(conditions.select("condition_name", "condition_id"), BROADCAST_ROWS)
+    dim = conditions.select("condition_name", "condition_id")
     title_ids = title_names.join(dim, "condition_name")
     trial_titles = trials.select("trial_id", "brief_title").where(F.col("brief_title").isNotNull())
     return expanding_join(trial_titles, title_ids, ["brief_title"], salt_by=["trial_id"]).select(

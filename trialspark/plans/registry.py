@@ -85,9 +85,12 @@ def _weighted_by_classes(stg: DataFrame, key: Column | str, key_name: str) -> Da
 
 
 def title_trials(stg: DataFrame) -> DataFrame:
-    """trials(T) for every non-null title with at least one trial."""
-    titled = stg.where(F.col("brief_title").isNotNull())
-    return _weighted_by_classes(titled, "brief_title", "brief_title").where(F.col("trials") > 0)
+    """trials(T) for every non-null title with at least one trial.
+
+    A sponsor's classes count over all of its records, also those without a title.
+    """
+    weighted = _weighted_by_classes(stg, "brief_title", "brief_title")
+    return weighted.where(F.col("brief_title").isNotNull() & (F.col("trials") > 0))
 
 
 def title_tokens(stg: DataFrame, list_col: str, name_col: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.operators.ranking import sort_by_count, top_k
-from trialspark.operators.skew import bounded_broadcast, expanding_join
+from trialspark.operators.skew import expanding_join
 from trialspark.plans.model import Model
 from trialspark.sources.snapshot import register_view
 
@@ -364,7 +364,7 @@ def approx_top_conditions(m: Model, k: int = 10, max_conditions: int = 1_000_000
     broadcast only below ``max_conditions`` rows.  The counts are exact,
     well inside the tolerance an approximate refresh allows.
     """
-    dim = bounded_broadcast(m.conditions.select("condition_id", "condition_name"), max_conditions)
+    dim = m.conditions.select("condition_id", "condition_name")
     counts = (
         m.trial_conditions.where(F.col("trial_id").isNotNull())
         .join(dim, "condition_id")
