@@ -356,19 +356,17 @@ def organization_profile(m: Model) -> DataFrame:
     )
 
 
-def approx_top_conditions(m: Model, k: int = 10, max_conditions: int = 1_000_000) -> DataFrame:
+def approx_top_conditions(m: Model, k: int = 10) -> DataFrame:
     """The ``k`` most linked conditions in one pass over the link table.
 
-    The link table is scanned once and reduced map-side to one counter per
-    condition id, so memory is bounded by the conditions dimension, which is
-    broadcast only below ``max_conditions`` rows.  The counts are exact,
-    well inside the tolerance an approximate refresh allows.
+    Links are counted per condition id before names are joined, so the join sees
+    one row per id.  The counts are exact, well inside the tolerance an
+    approximate refresh allows.
     """
-    dim = m.conditions.select("condition_id", "condition_name")
+    links = m.trial_conditions.where(F.col("trial_id").isNotNull()).groupBy("condition_id").agg(F.count(F.lit(1)).alias("links"))
     counts = (
-        m.trial_conditions.where(F.col("trial_id").isNotNull())
-        .join(dim, "condition_id")
+        links.join(m.conditions.select("condition_id", "condition_name"), "condition_id")
         .groupBy("condition_name")
-        .agg(F.count(F.lit(1)).alias("est_trials"))
+        .agg(F.sum("links").alias("est_trials"))
     )
     return top_k(counts, "est_trials", k, ["condition_name"])
