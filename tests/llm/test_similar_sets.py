@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from trialspark.llm import similar_sets
 from trialspark.llm.common import lower_words
 from trialspark.llm.similar_sets import components, keep_one_of_each, similar_groups
 
@@ -52,20 +53,41 @@ def rows():
     return made + [(9001, None, "x"), (9002, "", "x"), (9003, " \n", "x"), (None, "no id here", "x"), (5, made[5][1], "x"), (9004, "W1  w2", "x"), (9005, "w1\nw2", "x")]
 
 
-def test_groups_equal_brute_force(spark, rows):
-    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string, component_id string")).collect()
-    assert len(got) == len(rows)
-    sets = {i: shingle_set(t) for i, t, _ in rows if i is not None}
+def brute_force(sets):
     parent = {i: i for i in sets}
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 x, y = find(parent, a), find(parent, b)
                 parent[max(x, y)] = min(x, y)
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {(i, len(s), find(parent, i)) for i, s in sets.items()}
+    return {i: find(parent, i) for i in sets}
+
+
+def test_groups_equal_brute_force(spark, rows):
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string, component_id string")).collect()
+    assert len(got) == len(rows)
+    sets = {i: shingle_set(t) for i, t, _ in rows if i is not None}
+    groups = brute_force(sets)
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {(i, len(s), groups[i]) for i, s in sets.items()}
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_documents_made_of_common_passages(spark, monkeypatch):
+    """Every passage recurs in many documents, so no signature leads to a similar one alone."""
+    monkeypatch.setattr(similar_sets, "SLICES", 1)
+    rng = random.Random(8)
+    passages = [[f"p{k}x{rng.randrange(10**6)}" for _ in range(40)] for k in range(24)]
+    texts = []
+    for _ in range(40):
+        chosen = rng.sample(range(24), 9)
+        other = chosen[:-1] + [rng.choice([k for k in range(24) if k not in chosen])]
+        texts += [" ".join(w for k in picked for w in passages[k]) for picked in (chosen, other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = brute_force({i: shingle_set(t) for i, t in enumerate(texts)})
+    assert len(set(expected.values())) > 20
+    assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == expected
+
+
 def test_one_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     kept = keep_one_of_each(docs)

@@ -10,8 +10,13 @@ exactly, and components of similar documents get one label.
 
 Equal sets are found by a digest and only one of each is compared. The sets that
 share a signature are dealt into SLICES; each set is compared with the one of
-every slice that shares most with others. That is every pair in a small group,
-and in a large one the documents that its near copies derive from.
+every slice that shares most with others. In a large group those are the documents
+that its near copies derive from, which joins the group without comparing all pairs.
+
+Two similar sets may still lie in different components, if none of their signatures
+made them meet. Both then share enough signatures, and three quarters of their
+shingles, with sets of other components. The few such sets are joined on the rarest
+shingles that they share, so no link between two components is lost.
 """
 
 from __future__ import annotations
@@ -146,21 +151,70 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def candidates(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that share signatures, without those in ``copies`` (doc_id)."""
+def shared_signatures(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(signature, doc_id, need, n): signatures that ``n`` > 1 documents hold, without those in ``copies`` (doc_id)."""
     made = map_rows(docs.select("doc_id", "text"), _signature_rows, "doc_id long, need int, signatures array<long>")
     rows = made.select("doc_id", "need", F.explode("signatures").alias("signature"))
     # A document has many signatures, so one of them can't hold a large part of all rows.
     alike = F.count("*").over(Window.partitionBy("signature"))
-    shared = rows.withColumn("n", alike).where("n > 1")
-    shared = stored(shared.join(copies, "doc_id", "left_anti"), "shared")
-    able = shared.groupBy("doc_id").agg(F.count("*").alias("c"), F.first("need").alias("need"), F.sum("n").alias("weight")).where("c >= need")
+    return stored(rows.withColumn("n", alike).where("n > 1").join(copies, "doc_id", "left_anti"), "shared")
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document and the hubs of its signatures."""
+    able = shared.groupBy("doc_id").agg(F.count("*").alias("c"), F.min("need").alias("need"), F.sum("n").alias("weight")).where("c >= need")
     ranked = shared.select("signature", "doc_id").join(able.select("doc_id", "weight"), "doc_id")
     hubs = ranked.groupBy("signature", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice")).agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
     pairs = ranked.join(hubs.select("signature", F.col("hub.doc_id").alias("hub")), "signature").where("doc_id != hub")
     return pairs.select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
 
 
+def _element_rows(columns: dict[str, list]) -> dict[str, list]:
+    sets = [shingles(t) for t in columns["text"]]
+    return {
+        "doc_id": columns["doc_id"], "component": columns["component"], "size": list(map(len, sets)),
+        "version": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], "elements": [s.view(np.int64) for s in sets],
+    }
+
+
+def bridging_pairs(docs: DataFrame, shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be similar although ``grouped`` (node, component) has them apart.
+
+    Holds every similar pair across components: such a pair shares its signatures,
+    none of them with itself alone, and most of its shingles. Of the shingles that
+    both hold, the rarest has at least as many others behind it, in order of
+    frequency, as similar sets of their sizes must share.
+    """
+    placed = shared.where("n > 2").join(grouped, F.col("doc_id") == F.col("node"), "left").select(
+        "signature", "doc_id", "need", F.coalesce("component", "doc_id").alias("component")
+    )
+    apart = (F.min("component") != F.max("component")).alias("apart")
+    mixed = placed.groupBy("signature").agg(apart).where("apart").select("signature")
+    open_docs = placed.join(mixed, "signature").groupBy("doc_id", "component").agg(F.count("*").alias("c"), F.min("need").alias("need")).where("c >= need")
+    sets = map_rows(
+        docs.join(open_docs.select("doc_id", "component"), "doc_id").select("doc_id", "component", "text"), _element_rows,
+        "doc_id long, component long, size int, version long, elements array<long>",
+    )
+    rows = stored(sets.select("doc_id", "component", "size", "version", F.explode("elements").alias("element")), "elements")
+    common = rows.groupBy("element").agg(F.count("*").alias("n"), apart).where("apart").select("element", "n")
+    behind = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(F.desc("n"), "element"))
+    early = stored(rows.join(common, "element").withColumn("rest", behind).where(100 * F.col("rest") >= LIMIT * F.col("size")), "rarest")
+    x, y = (early.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "size", "rest"))) for side in "ab")
+    enough = (100 + LIMIT) * F.least("rest_a", "rest_b") >= LIMIT * (F.col("size_a") + F.col("size_b"))
+    return x.join(y, "element").where(F.col("component_a") > F.col("component_b")).where(enough).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")
+    ).distinct()
+
+
+def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose documents are similar, found by comparing whole sets."""
+    texts = docs.where("text is not null")
+    compared = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+    )
+    return map_rows(compared.select("a", "b", "text_a", "text_b"), _pair_rows, "a long, b long")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -171,19 +225,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nothing and has a null component. Other columns are ignored.
     """
     known = docs.select("doc_id", "text")
+    named = known.where("doc_id is not null")
     sets = stored(map_rows(known, _set_rows, "doc_id long, n_shingles long, set_digest binary"), "sets")
     equal = sets.where("set_digest is not null").groupBy("set_digest").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_n"))
     twins = sets.join(equal.where("_n > 1"), "set_digest").select("doc_id", "_first").where("doc_id is not null").distinct()
     twins = stored(twins, "twins")
-    pairs = stored(candidates(known.where("doc_id is not null"), twins.where("doc_id != _first").select("doc_id")), "pairs")
-    texts = known.where("text is not null")
-    compared = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+    shared = shared_signatures(named, twins.where("doc_id != _first").select("doc_id"))
+    found = links(named, stored(hub_pairs(shared), "pairs"))
+    grouped = components(found.unionByName(twins.select(F.col("doc_id").alias("a"), F.col("_first").alias("b"))))
+    across = stored(links(named, stored(bridging_pairs(named, shared, grouped), "pairs")), "across")
+    for end in ("a", "b"):
+        across = across.join(grouped, F.col(end) == F.col("node"), "left").withColumn(end, F.coalesce("component", end)).select("a", "b")
+    merged = components(across).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    joined = sets.join(grouped, F.col("doc_id") == F.col("node"), "left").withColumn("part_id", F.coalesce("component", "doc_id"))
+    return joined.join(merged, F.col("part_id") == F.col("part"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("whole", "part_id").alias("component_id")
     )
-    links = map_rows(compared.select("a", "b", "text_a", "text_b"), _pair_rows, "a long, b long")
-    grouped = components(links.unionByName(twins.select(F.col("doc_id").alias("a"), F.col("_first").alias("b"))))
-    joined = sets.join(grouped, F.col("doc_id") == F.col("node"), "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
