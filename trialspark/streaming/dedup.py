@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from trialspark.plans.registry import record_digest
 from trialspark.schemas import STAGING_COLUMNS
-from trialspark.sources.snapshot import table_exists
-from trialspark.streaming.sinks import append_epoch, epoch_stored, run_until_caught_up
+from trialspark.streaming.sinks import append_epoch, epoch_stored, run_until_caught_up, stored_epochs
 
 _BATCH_TS = "__batch_ts"
 
@@ -80,6 +79,7 @@ def run_first_seen(
 def emitted_records(spark: SparkSession, location: str, like: DataFrame) -> DataFrame:
     """The records emitted so far: the 16 columns and first_received_at."""
     cols = [*STAGING_COLUMNS, "first_received_at"]
-    if not table_exists(spark, location):
+    stored = stored_epochs(spark, location)
+    if stored is None:
         return spark.createDataFrame([], like.select(*cols).schema)
-    return spark.read.parquet(location).select(*cols)
+    return stored.select(*cols)
