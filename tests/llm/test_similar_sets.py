@@ -88,6 +88,14 @@ def test_documents_made_of_common_passages(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == expected
 
 
+def test_versions_of_a_document_link_one_by_one(spark):
+    """Document 2 has two texts: a copy of document 1, and nearly that of document 3."""
+    long = [f"v{k}" for k in range(100)]
+    rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (2, " ".join(long)), (3, " ".join(long[:-3])), (4, "unlike all others")]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_one_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     kept = keep_one_of_each(docs)

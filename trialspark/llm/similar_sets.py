@@ -104,7 +104,7 @@ def signatures(own: np.ndarray) -> tuple[list[np.ndarray], int]:
 def _set_rows(columns: dict[str, list]) -> dict[str, list]:
     sets = [shingles(t) for t in columns["text"]]
     digest = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-    return {"doc_id": columns["doc_id"], "n_shingles": list(map(len, sets)), "set_digest": digest}
+    return {"doc_id": columns["doc_id"], "text_hash": columns["text_hash"], "n_shingles": list(map(len, sets)), "set_digest": digest}
 
 
 def _signature_rows(columns: dict[str, list]) -> dict[str, list]:
@@ -151,13 +151,13 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def shared_signatures(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """(signature, doc_id, need, n): signatures that ``n`` > 1 documents hold, without those in ``copies`` (doc_id)."""
+def shared_signatures(docs: DataFrame) -> DataFrame:
+    """(signature, doc_id, need, n): signatures that ``n`` > 1 documents hold."""
     made = map_rows(docs.select("doc_id", "text"), _signature_rows, "doc_id long, need int, signatures array<long>")
     rows = made.select("doc_id", "need", F.explode("signatures").alias("signature"))
     # A document has many signatures, so one of them can't hold a large part of all rows.
     alike = F.count("*").over(Window.partitionBy("signature"))
-    return stored(rows.withColumn("n", alike).where("n > 1").join(copies, "doc_id", "left_anti"), "shared")
+    return stored(rows.withColumn("n", alike).where("n > 1"), "shared")
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
@@ -226,11 +226,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     known = docs.select("doc_id", "text")
     named = known.where("doc_id is not null")
-    sets = stored(map_rows(known, _set_rows, "doc_id long, n_shingles long, set_digest binary"), "sets")
+    hashed = known.withColumn("text_hash", F.xxhash64("text"))
+    sets = stored(map_rows(hashed, _set_rows, "doc_id long, text_hash long, n_shingles long, set_digest binary"), "sets")
     equal = sets.where("set_digest is not null").groupBy("set_digest").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_n"))
-    twins = sets.join(equal.where("_n > 1"), "set_digest").select("doc_id", "_first").where("doc_id is not null").distinct()
+    twins = sets.join(equal.where("_n > 1"), "set_digest").select("doc_id", "text_hash", "_first").where("doc_id is not null").distinct()
     twins = stored(twins, "twins")
-    shared = shared_signatures(named, twins.where("doc_id != _first").select("doc_id"))
+    copies = twins.where("doc_id != _first").select("doc_id", "text_hash")
+    shared = shared_signatures(hashed.where("doc_id is not null").join(copies, ["doc_id", "text_hash"], "left_anti"))
     found = links(named, stored(hub_pairs(shared), "pairs"))
     grouped = components(found.unionByName(twins.select(F.col("doc_id").alias("a"), F.col("_first").alias("b"))))
     across = stored(links(named, stored(bridging_pairs(named, shared, grouped), "pairs")), "across")
