@@ -108,21 +108,22 @@ def _set_rows(columns: dict[str, list]) -> dict[str, list]:
 
 
 def _signature_rows(columns: dict[str, list]) -> dict[str, list]:
-    found = [signatures(own) if len(own) else ([], 1) for own in map(shingles, columns["text"])]
+    sets = [shingles(t) for t in columns["text"]]
+    found = [signatures(own) if len(own) else ([], 1) for own in sets]
     return {
-        "doc_id": columns["doc_id"], "need": [need for _, need in found],
+        "doc_id": columns["doc_id"], "size": list(map(len, sets)), "need": [need for _, need in found],
         "signatures": [np.concatenate(s).view(np.int64) if s else [] for s, _ in found],
     }
 
 
 def _pair_rows(columns: dict[str, list]) -> dict[str, list]:
-    known: dict[int, np.ndarray] = {}
+    known: dict[str, np.ndarray] = {}
     out: dict[str, list] = {"a": [], "b": []}
     for a, b, x, y in zip(columns["a"], columns["b"], columns["text_a"], columns["text_b"], strict=True):
-        for k, text in ((a, x), (b, y)):
-            if k not in known:
-                known[k] = shingles(text)
-        if similar(known[a], known[b]):
+        for text in (x, y):
+            if text not in known:
+                known[text] = shingles(text)
+        if similar(known[x], known[y]):
             out["a"].append(a)
             out["b"].append(b)
     return out
@@ -152,20 +153,21 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def shared_signatures(docs: DataFrame) -> DataFrame:
-    """(signature, doc_id, need, n): signatures that ``n`` > 1 documents hold."""
-    made = map_rows(docs.select("doc_id", "text"), _signature_rows, "doc_id long, need int, signatures array<long>")
-    rows = made.select("doc_id", "need", F.explode("signatures").alias("signature"))
+    """(signature, doc_id, size, need, n): signatures that ``n`` > 1 documents hold."""
+    made = map_rows(docs.select("doc_id", "text"), _signature_rows, "doc_id long, size int, need int, signatures array<long>")
+    rows = made.select("doc_id", "size", "need", F.explode("signatures").alias("signature"))
     # A document has many signatures, so one of them can't hold a large part of all rows.
     alike = F.count("*").over(Window.partitionBy("signature"))
     return stored(rows.withColumn("n", alike).where("n > 1"), "shared")
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each document and the hubs of its signatures."""
+    """Pairs (a, b) of each document and the hubs of its signatures, if sets of their sizes can be similar."""
     able = shared.groupBy("doc_id").agg(F.count("*").alias("c"), F.min("need").alias("need"), F.sum("n").alias("weight")).where("c >= need")
-    ranked = shared.select("signature", "doc_id").join(able.select("doc_id", "weight"), "doc_id")
-    hubs = ranked.groupBy("signature", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice")).agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
-    pairs = ranked.join(hubs.select("signature", F.col("hub.doc_id").alias("hub")), "signature").where("doc_id != hub")
+    ranked = shared.select("signature", "doc_id", "size").join(able.select("doc_id", "weight"), "doc_id")
+    hubs = ranked.groupBy("signature", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice")).agg(F.max(F.struct("weight", "doc_id", "size")).alias("hub"))
+    pairs = ranked.join(hubs.select("signature", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")), "signature").where("doc_id != hub")
+    pairs = pairs.where(100 * F.least("size", "hub_size") >= LIMIT * F.greatest("size", "hub_size"))
     return pairs.select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
 
 
