@@ -124,6 +124,10 @@ def organization_condition_counts(spark: SparkSession, data_dir: str) -> DataFra
     return reports.organization_condition_counts(release_model(spark, data_dir))
 
 
+def trial_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.trial_records(release_model(spark, data_dir))
+
+
 def organization_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.organization_profile(release_model(spark, data_dir))
 

@@ -370,3 +370,31 @@ def approx_top_conditions(m: Model, k: int = 10) -> DataFrame:
         .agg(F.sum("links").alias("est_trials"))
     )
     return top_k(counts, "est_trials", k, ["condition_name"])
+
+
+def trial_records(m: Model) -> DataFrame:
+    """One complete record per trial row: its own fields and three sorted lists of distinct names.
+
+    Sponsor names are gathered per organization id before they meet the trials,
+    so a sponsor with many trials is one small row.  Links without a trial or
+    without a name add nothing, and a list without names is empty.
+    """
+
+    def names(rows: DataFrame, key: str, name: str, column: str) -> DataFrame:
+        listed = rows.where(F.col(name).isNotNull()).groupBy(F.col(key).alias(f"_{column}_key"))
+        return listed.agg(F.array_sort(F.collect_set(name)).alias(column))
+
+    conditions = m.trial_conditions.join(m.conditions, "condition_id")
+    interventions = m.trial_interventions.join(m.interventions, "intervention_id")
+    lists = {
+        "organizations": ("organization_id", names(m.organizations, "organization_id", "organization_name", "organizations")),
+        "conditions": ("trial_id", names(conditions, "trial_id", "condition_name", "conditions")),
+        "interventions": ("trial_id", names(interventions, "trial_id", "intervention_name", "interventions")),
+    }
+    records = m.trials.select("trial_id", "brief_title", "study_type", "phase", "status", "start_date", "organization_id")
+    for column, (key, found) in lists.items():
+        records = records.join(found, F.col(key) == F.col(f"_{column}_key"), "left")
+    none = F.array().cast("array<string>")
+    return records.select(
+        "trial_id", "brief_title", "study_type", "phase", "status", "start_date", *(F.coalesce(c, none).alias(c) for c in lists)
+    )
