@@ -105,6 +105,24 @@ def test_base_score_equals_counts(docs):
     assert sorted(round(r.base_score, 6) for r in got) == expected
 
 
+def test_score_uses_the_pairs_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(backoff_model, "BLOCK_BYTES", 1 << 16)
+    rows = [(k, "often " * 1000, False) for k in range(50)] + [(k, f"zorn quell {k}", False) for k in range(50, 53)]
+    rows += [(60, "zorn quell zorn new quell", True), (61, None, True)]
+    texts = [["\n", *t.split(), "\n"] for _, t, apart in rows if not apart]
+    count = collections.Counter(w for t in texts for w in t[1:])
+    pairs = {p: n for p, n in collections.Counter(p for t in texts for p in zip(t, t[1:])).items() if n >= 2}
+    total = sum(count.values()) + len(count) + 1
+
+    def log_probability(a: str, b: str) -> float:
+        seen, kept = max(count[a], 1), sum(n - 0.75 for (first, _), n in pairs.items() if first == a)
+        return math.log10((pairs.get((a, b), 0.75) - 0.75) / seen + (1 - kept / seen) * (count[b] + 1) / total)
+
+    got = backoff_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5))
+    expected = {k: sum(map(log_probability, ["\n", *(t or "").split()], [*(t or "").split(), "\n"])) for k, t, _ in rows}
+    assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(expected)
+
+
 def test_page_without_article_loses_what_its_host_repeats():
     pages = [f"<div><p>Home News Sport Weather Radio Shop Help Contact</p><p>Story {k} &amp; more{k}</p></div>" for k in range(4)]
     assert host_boilerplate.main_texts([*pages, None]) == ["0 & more0", "1 & more1", "2 & more2", "3 & more3", ""]

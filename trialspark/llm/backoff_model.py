@@ -1,16 +1,17 @@
 """Language-model scores from a weighted backoff automaton of word pairs.
 
-The states are the root and every frequent word, which stands for having just
+The states are the root and every training word, which stands for having just
 read it. An arc from a word's state carries the smoothed probability of a word
 that followed it in training. Any other word is reached over the state's failure
 arc: its weight times the word's probability at the root. A text is read once
 from left to right, the state carried along and log probabilities added.
 
 Counts cover the whole corpus and don't fit on one machine. Documents are packed
-into blocks. A block sends out each distinct word (or pair) with its count, the
-totals over all blocks are added up elsewhere, and come back to it. The automaton
-that scores a block holds the arcs that its texts can take. Only states are known
-to all tasks; being that frequent, there can't be more than STATES of them.
+into blocks. A block sends out each distinct pair (or word) with its count, the
+totals over all blocks are added up elsewhere, and come back to it. Pairs go
+first: from their totals each block knows what its tokens give to the arcs of
+their states, and sends that along with the words. The automaton that scores a
+block holds the states and arcs that its texts can take.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from trialspark.llm.common import lower_words, map_rows, parts_for, stored
 
 #: Text bytes in a block.
 BLOCK_BYTES = 4 << 20
-#: A state is a word that makes up at least one in STATES of the training tokens.
-STATES = 1 << 14
 #: Arcs need this many occurrences; each gives DISCOUNT of them to the failure arc.
 LEAST_PAIRS, DISCOUNT = 2, 0.75
+#: Fingerprints are not negative.
+POSITIVE = (1 << 63) - 1
 #: The token behind each text; also the state in which a text begins.
-END = xxhash.xxh3_64_intdigest(b"\n") & ((1 << 63) - 1)
+END = xxhash.xxh3_64_intdigest(b"\n") & POSITIVE
+#: An odd factor that tells the first word of a pair from the second.
+FIRST = 0x1E3779B97F4A7C17
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,14 +44,18 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     out, sizes = [], []
     for text in texts:
         words = lower_words(text)
-        out += [xxhash.xxh3_64_intdigest(w) & 0x7FFFFFFFFFFFFFFF for w in words]
+        out += [xxhash.xxh3_64_intdigest(w) & POSITIVE for w in words]
         out.append(END)
         sizes.append(len(words) + 1)
     return np.array(out, np.int64), np.array(sizes, np.int64)
 
 
 def blocks(docs: DataFrame) -> DataFrame:
-    """(block, ids, apart, texts): consecutive rows of ``docs`` (doc_id, held_out, text)."""
+    """Consecutive rows of ``docs`` (doc_id, held_out, text) as blocks.
+
+    A block has its rows' ids, ``apart`` (held out) and ``sizes`` (tokens), its
+    distinct ``words``, and the place among them of each token.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,58 +63,79 @@ def blocks(docs: DataFrame) -> DataFrame:
             cuts = [0, *(np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:
-                    own = [[c] for c in (batch.column(k).slice(a, b - a).to_pylist() for k in range(3))]
+                    ids, apart, texts = (batch.column(k).slice(a, b - a).to_pylist() for k in range(3))
+                    own, sizes = tokens(texts)
+                    words, places = np.unique(own, return_inverse=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(own[0], pa.list_(pa.int64())), pa.array(own[1], pa.list_(pa.bool_())), pa.array(own[2], pa.list_(pa.string()))],
-                        names=["ids", "apart", "texts"],
+                        [
+                            pa.array([ids], pa.list_(pa.int64())), pa.array([apart], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int64())),
+                            pa.array([words.tobytes()], pa.binary()), pa.array([places.astype(np.int32).tobytes()], pa.binary()),
+                        ],
+                        names=["ids", "apart", "sizes", "words", "places"],
                     )
 
-    packed = docs.select("doc_id", "held_out", "text").mapInArrow(run, "ids array<long>, apart array<boolean>, texts array<string>")
+    packed = docs.select("doc_id", "held_out", "text").mapInArrow(
+        run, "ids array<long>, apart array<boolean>, sizes array<long>, words binary, places binary"
+    )
     return stored(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
-def dealt(block: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray, out: dict[str, list]) -> None:
-    """Add a row for each part that takes some of a block's keys."""
+def pairs_of(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of a block's distinct pairs, and the place among them of the pair that each token ends.
+
+    The block's last token is END, so its first text begins in that state too.
+    """
+    own = words[places]
+    return np.unique((np.roll(own, 1) * FIRST + own) & POSITIVE, return_inverse=True)
+
+
+SENT = "block long, part int, keys binary, counts binary"
+
+
+def send(block: int, keys: np.ndarray, counts: np.ndarray, n_parts: int, out: dict[str, list]) -> None:
+    """Add a row for each part that takes some of a block's keys, with their rows of ``counts``."""
+    part = keys % n_parts
     order = np.argsort(part, kind="stable")
     parts, starts = np.unique(part[order], return_index=True)
-    for p, own in zip(parts.tolist(), np.split(order, starts[1:]), strict=True) if len(keys) else ():
+    for p, own in zip(parts.tolist(), np.split(order, starts[1:]), strict=True):
         for column, value in zip(out.values(), (block, p, keys[own].tobytes(), counts[own].tobytes()), strict=True):
             column.append(value)
 
 
-DEALT = "block long, part int, keys binary, counts binary"
+def totals(sent: DataFrame, width: int) -> DataFrame:
+    """For each row of ``sent``, its keys' ``width`` counts over all blocks.
 
-
-def totals(sent: DataFrame, least: float, by_word: bool) -> DataFrame:
-    """For each row of ``sent``, its keys' counts over all blocks.
-
-    ``common`` and ``sums`` hold, once for each part, the keys with at least
-    ``least`` occurrences and their counts, or for pairs (``by_word``) each first
-    word and what its arcs keep after the discount; ``distinct`` counts keys.
+    ``distinct`` and ``occurrences`` add up to the keys seen in training and their first counts.
     """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         keys = [np.frombuffer(k, np.int64) for k in rows["keys"]]
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.zeros(len(known), np.int64)
-        np.add.at(total, at, np.concatenate([np.frombuffer(c, np.int32) for c in rows["counts"]]))
-        often = total >= least
-        names, sums = known[often], total[often].astype(float)
-        if by_word:
-            names, word = np.unique(names // STATES, return_inverse=True)
-            sums = np.bincount(word, sums - DISCOUNT, len(names))
+        counts = np.concatenate([np.frombuffer(c).reshape(-1, width) for c in rows["counts"]])
+        total = np.column_stack([np.bincount(at, own, len(known)) for own in counts.T])
         back = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
-        once = [True] + [False] * (len(rows) - 1)
+        rest = [0] * (len(rows) - 1)
         return pd.DataFrame({
-            "block": rows["block"], "part": rows["part"], "totals": [x.astype(np.int64).tobytes() for x in back],
-            "distinct": [int((total > 0).sum()) if x else 0 for x in once],
-            "common": [names.tolist() if x else [] for x in once], "sums": [sums.tolist() if x else [] for x in once],
+            "block": rows["block"], "part": rows["part"], "totals": [x.tobytes() for x in back],
+            "distinct": [int((total[:, 0] > 0).sum()), *rest], "occurrences": [int(total[:, 0].sum()), *rest],
         })
 
-    schema = "block long, part int, totals binary, distinct long, common array<long>, sums array<double>"
+    schema = "block long, part int, totals binary, distinct long, occurrences long"
     return stored(sent.groupBy("part").applyInPandas(run, schema), "totals")
 
 
+def answers(totals: DataFrame, name: str) -> DataFrame:
+    """All that came back to each block, as column ``name``."""
+    return totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias(name))
+
+
+def received(keys: np.ndarray, n_parts: int, parts: list[dict], width: int) -> np.ndarray:
+    """The totals of a block's keys, one row for each count, from the parts they were sent to."""
+    out = np.empty((len(keys), width))
+    out[np.argsort(keys % n_parts, kind="stable")] = np.concatenate([np.frombuffer(p["totals"]).reshape(-1, width) for p in parts])
+    return out.T
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores for each row of ``docs`` (doc_id, held_out, text), learned from those not held out.
 
@@ -120,78 +148,51 @@ def score_texts(docs: DataFrame) -> DataFrame:
     packed = blocks(docs)
     n_parts = parts_for(docs, task_bytes=2 * BLOCK_BYTES)
 
-    def words(columns: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {c.split()[0]: [] for c in DEALT.split(", ")}
-        for block, apart, texts in zip(columns["block"], columns["apart"], columns["texts"], strict=True):
-            own, sizes = tokens(texts)
-            keys, at = np.unique(own, return_inverse=True)
-            counts = np.bincount(at, np.repeat(~np.array(apart, bool), sizes), len(keys)).astype(np.int32)
-            dealt(block, keys, counts, keys % n_parts, out)
+    def read(columns: dict[str, list]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Words, places and sizes of each block, and which tokens are learned from."""
+        for apart, sizes, words, places in zip(*(columns[c] for c in ("apart", "sizes", "words", "places")), strict=True):
+            yield np.frombuffer(words, np.int64), np.frombuffer(places, np.int32), np.array(sizes), np.repeat(~np.array(apart, bool), sizes)
+
+    def send_pairs(columns: dict[str, list]) -> dict[str, list]:
+        out: dict[str, list] = {c.split()[0]: [] for c in SENT.split(", ")}
+        for block, (words, places, _, learned) in zip(columns["block"], read(columns), strict=True):
+            keys, at = pairs_of(words, places)
+            send(block, keys, np.bincount(at, learned, len(keys)), n_parts, out)
         return out
 
-    sent = stored(map_rows(packed.select("block", "apart", "texts"), words, DEALT, rows=1), "words")
-    small = map_rows(sent.select("counts"), lambda c: {"n": [int(np.frombuffer(x, np.int32).sum()) for x in c["counts"]]}, "n long")
-    n_train = small.agg(F.sum("n")).first()[0] or 0
-    word_totals = totals(sent, max(1, n_train / STATES), False)
-    n_types = word_totals.agg(F.sum("distinct")).first()[0] or 0
-    found = word_totals.select(F.explode(F.arrays_zip("common", "sums")).alias("s")).select("s.common", "s.sums").collect()
-    states = np.array(sorted((r["common"], r["sums"]) for r in found) or [(END, 1.0)])
-    names = np.array(sorted(r["common"] for r in found) or [END], np.int64)
-    seen = states[:, 1]
-
-    def pair_keys(own: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state in which each token is read (-1: the root), and the pair's key (-1: no arc)."""
-        at = np.minimum(np.searchsorted(names, own), len(names) - 1)
-        word = np.where(names[at] == own, at, -1)
-        state = np.concatenate([[-1], word[:-1]])
-        begin = np.searchsorted(names, END)
-        state[np.cumsum(sizes) - sizes] = begin if begin < len(names) and names[begin] == END else -1
-        return state, np.where((state >= 0) & (word >= 0), state * STATES + word, -1)
-
-    def pairs(columns: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {c.split()[0]: [] for c in DEALT.split(", ")}
-        for block, apart, texts in zip(columns["block"], columns["apart"], columns["texts"], strict=True):
-            own, sizes = tokens(texts)
-            key = pair_keys(own, sizes)[1]
-            keys, at = np.unique(key, return_inverse=True)
-            counts = np.bincount(at, np.repeat(~np.array(apart, bool), sizes), len(keys)).astype(np.int32)
-            arcs = keys >= 0
-            dealt(block, keys[arcs], counts[arcs], keys[arcs] // STATES % n_parts, out)
+    def send_words(columns: dict[str, list]) -> dict[str, list]:
+        """Each word's count, and its tokens' share of what the arcs from its state keep after the discount."""
+        out: dict[str, list] = {c.split()[0]: [] for c in SENT.split(", ")}
+        for block, parts, (words, places, _, learned) in zip(columns["block"], columns["pairs"], read(columns), strict=True):
+            keys, at = pairs_of(words, places)
+            followed = received(keys, n_parts, parts, 1)[0][at]
+            kept = np.where(followed >= LEAST_PAIRS, 1 - DISCOUNT / np.maximum(followed, 1), 0) * learned
+            counts = [np.bincount(places, learned, len(words)), np.bincount(np.roll(places, 1), kept, len(words))]
+            send(block, words, np.column_stack(counts), n_parts, out)
         return out
 
-    pair_totals = totals(map_rows(packed.select("block", "apart", "texts"), pairs, DEALT, rows=1), LEAST_PAIRS, True)
-    kept = np.zeros(len(names))
-    for r in pair_totals.select(F.explode(F.arrays_zip("common", "sums")).alias("s")).select("s.common", "s.sums").collect():
-        kept[r["common"]] = r["sums"]
-    failure = np.append(1 - kept / np.maximum(seen, 1), 1.0)  # the last is the root's, which has none
+    pairs = answers(totals(map_rows(packed.drop("ids"), send_pairs, SENT, rows=1), 1), "pairs")
+    word_totals = totals(map_rows(packed.drop("ids").join(pairs, "block"), send_words, SENT, rows=1), 2)
+    n_types, n_train = (n or 0 for n in word_totals.agg(F.sum("distinct"), F.sum("occurrences")).first())
 
     def score(columns: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {k: [] for k in ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")}
-        for ids, apart, texts, word_parts, pair_parts in zip(*(columns[c] for c in ("ids", "apart", "texts", "words", "pairs")), strict=True):
-            own, sizes = tokens(texts)
-            state, key = pair_keys(own, sizes)
-            counts = []
-            for asked, parts, part_of in ((own, word_parts, lambda k: k % n_parts), (key, pair_parts, lambda k: k // STATES % n_parts)):
-                keys, at = np.unique(asked, return_inverse=True)
-                total, wanted = np.zeros(len(keys), np.int64), np.flatnonzero(keys >= 0)
-                order = wanted[np.argsort(part_of(keys[wanted]), kind="stable")]
-                if len(order):
-                    total[order] = np.concatenate([np.frombuffer(p["totals"], np.int64) for p in sorted(parts, key=lambda p: p["part"])])
-                counts.append(total[at])
-            count, followed = counts
+        rows = zip(*(columns[c] for c in ("ids", "apart", "from_words", "pairs")), read(columns), strict=True)
+        for ids, apart, word_parts, pair_parts, (words, places, sizes, _) in rows:
+            keys, at = pairs_of(words, places)
+            followed = received(keys, n_parts, pair_parts, 1)[0][at]
+            count, kept = received(words, n_parts, word_parts, 2)[:, places]
+            seen = np.maximum(np.roll(count, 1), 1)
             root = (count + 1) / (n_train + n_types + 1)
-            arc = np.where(followed >= LEAST_PAIRS, (followed - DISCOUNT) / np.maximum(seen[state], 1), 0)
+            arc = np.where(followed >= LEAST_PAIRS, (followed - DISCOUNT) / seen, 0)
+            failure = 1 - np.roll(kept, 1) / seen
             starts = np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(x, starts).tolist() for x in ((count > 0).astype(np.int64), np.log10(root), np.log10(arc + failure[state] * root))]
+            sums = [np.add.reduceat(x, starts).tolist() for x in ((count > 0).astype(np.int64), np.log10(root), np.log10(arc + failure * root))]
             for column, values in zip(out.values(), (ids, apart, sizes.tolist(), sums[0], [n_train] * len(ids), *sums[1:]), strict=True):
                 column += values
         return out
 
-    word_parts, pair_parts = (
-        t.groupBy("block").agg(F.collect_list(F.struct("part", "totals")).alias(name)) for t, name in ((word_totals, "words"), (pair_totals, "pairs"))
-    )
-    joined = packed.join(word_parts, "block").join(pair_parts, "block", "left").withColumn("pairs", F.coalesce("pairs", F.array()))
     return map_rows(
-        joined, score,
+        packed.join(answers(word_totals, "from_words"), "block").join(pairs, "block"), score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double", rows=1,
     )
