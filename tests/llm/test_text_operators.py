@@ -86,6 +86,23 @@ def test_earliest_passage_stays(docs):
     assert ROWS[8][1][slice(*got[7].removed[0])] == PROSE[4]
 
 
+def test_passages_go_whole_wherever_they_start(spark):
+    words = [f"w{k}" for k in range(200)]
+    shared, end = " ".join(words[:60]), " ".join(words[60:79])
+    rows = [(1, f"One begins {shared} and ends. {end}"), (2, f"Two (starts) \"{shared}\", then stops."), (3, f"Three has {end} only."),
+            (4, f"{shared.upper()}-x " + "again " * 50), (5, " ".join(words[100:130]) + " - " + " ".join(words[100:130]))]
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    assert [got[k].text for k in (1, 3)] == [rows[0][1], rows[2][1]]
+    assert got[2].text == "Two (starts) then stops."
+    assert got[4].text == "-x " + "again " * 20
+    assert got[5].text.rstrip(" -") == " ".join(words[100:130])
+    for k, text in rows:
+        left = text
+        for a, b in reversed(got[k].removed):
+            left = left[:a] + left[b:]
+        assert left == got[k].text
+
+
 def test_benchmark_items_with_replaced_words_are_found(spark):
     item = PROSE[1].split()
     changed = [("other" if k % 5 == 4 else w) for k, w in enumerate(item)]

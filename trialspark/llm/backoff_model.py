@@ -129,10 +129,10 @@ def answers(totals: DataFrame, name: str) -> DataFrame:
     return totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias(name))
 
 
-def received(keys: np.ndarray, n_parts: int, parts: list[dict], width: int) -> np.ndarray:
+def received(keys: np.ndarray, n_parts: int, parts: list[dict], width: int, kind: type = float) -> np.ndarray:
     """The totals of a block's keys, one row for each count, from the parts they were sent to."""
-    out = np.empty((len(keys), width))
-    out[np.argsort(keys % n_parts, kind="stable")] = np.concatenate([np.frombuffer(p["totals"]).reshape(-1, width) for p in parts])
+    out = np.empty((len(keys), width), kind)
+    out[np.argsort(keys % n_parts, kind="stable")] = np.concatenate([np.frombuffer(p["totals"], kind).reshape(-1, width) for p in parts])
     return out.T
 
 
