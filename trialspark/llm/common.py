@@ -46,6 +46,42 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def stream_rows(
+    df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, most_bytes: int = 4 << 20
+) -> DataFrame:
+    """Run ``function`` over the rows of each partition in their order, without holding the partition.
+
+    It takes and yields tuples in column order. Rows that it yields travel on
+    once they are many or hold ``most_bytes`` of text and binary values.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
+
+    def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                yield from zip(*(c.to_pylist() for c in batch.slice(start, 500).columns), strict=True)
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for row in function(taken(batches)):
+            rows.append(row)
+            held += sum(len(v) for v in row if isinstance(v, (str, bytes)))
+            if held >= most_bytes or len(rows) >= 5000:
+                yield packed(rows)
+                rows, held = [], 0
+        if rows:
+            yield packed(rows)
+
+    return df.mapInArrow(run, schema)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run's intermediate table, under the shared folder.
 
