@@ -103,3 +103,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def middle_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for learning to fill in the middle, and restored."""
+    from trialspark.llm.middle_fill import fill_in_middle_digests
+
+    return fill_in_middle_digests(read(spark, data_dir, "documents"))
