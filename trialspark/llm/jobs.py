@@ -110,3 +110,23 @@ def middle_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     from trialspark.llm.middle_fill import fill_in_middle_digests
 
     return fill_in_middle_digests(read(spark, data_dir, "documents"))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stand in every document.
+
+    The counts and ``base_sha256`` are those of the usual notations, ``spans`` also
+    lists what the trained network adds.
+    """
+    from trialspark.llm.private_spans import KINDS, learn_from
+    from trialspark.llm.private_spans import private_spans as spans_of
+
+    docs = read(spark, data_dir, "documents")
+    found = spans_of(docs, learn_from(docs))
+    kinds = F.array(*map(F.lit, KINDS))
+    ranked = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.end, s.kind)))
+    written = lambda spans: F.array_join(F.transform(ranked(spans), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter("usual", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(written(F.col("usual")), 256).alias("base_sha256"), written(F.concat("usual", "added")).alias("spans")
+    )
