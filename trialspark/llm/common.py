@@ -6,12 +6,15 @@ import math
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Text bytes that one task of a text-heavy step should hold.
 TASK_BYTES = 8 << 20
+#: Bits of the filter that ``those_in`` sends to the tasks: 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -103,6 +106,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def those_in(df: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``column`` (long) may be among ``ids``, and the rest, which surely aren't.
+
+    Keeps most rows with long texts out of a later join's shuffle. What travels to
+    the tasks is a bitmap of hashes of FILTER_BITS bits, however many ids there are;
+    with very many ids it lets more rows through, never fewer. Nulls aren't among
+    ids.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    words = ids.where(F.col(column).isNotNull()).select(place.alias("p")).groupBy(F.shiftright("p", 5).cast("int").alias("w")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(p & 31 as int))")).alias("bits")
+    )
+    found = words.toArrow()
+    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
+    bitmap[found["w"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+
+    def chosen(inside: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+                known = (bitmap[at >> 5] >> (at & 31).astype(np.uint32)) & np.uint32(1) == 1
+                left = batch.filter(pa.array(known == inside))
+                yield left.select(range(batch.num_columns - 1))
+
+        return df.withColumn("_place", place).mapInArrow(run, df.schema)
+
+    return chosen(True), chosen(False)
+
+
 def parts_for(texts: DataFrame, column: str = "text", task_bytes: int = TASK_BYTES) -> int:
     """How many parts hold about ``task_bytes`` of text each."""
     total = texts.agg(F.sum(F.octet_length(column)).alias("b")).first()["b"] or 0

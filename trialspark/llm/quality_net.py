@@ -22,7 +22,8 @@ WIDTH, FILTERS, HIDDEN = 4, 16, 16
 CELL, CELLS = 32, 4
 #: The most labelled documents of each class to learn from, and their most bytes.
 SAMPLE_PER_CLASS, SAMPLE_BYTES = 1000, 16_384
-EPOCHS, BATCH, RATE = 14, 50, 0.004
+#: Rounds over all of them, more where that makes fewer than LEAST_STEPS steps.
+EPOCHS, LEAST_STEPS, BATCH, RATE = 14, 300, 50, 0.004
 
 
 @dataclass
@@ -111,9 +112,10 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> Net:
     weights = np.where(y == 1, 0.5 / share, 0.5 / (1 - share))
     data, rng = [padded(t) for t in texts], np.random.default_rng(seed)
     first, second, step = [np.zeros_like(p) for p in net.parts()], [np.zeros_like(p) for p in net.parts()], 0
-    for epoch in range(EPOCHS):
+    epochs = max(EPOCHS, -(-LEAST_STEPS // -(-len(y) // BATCH)))
+    for epoch in range(epochs):
         order = rng.permutation(len(y))
-        rate = RATE * (1 - epoch / EPOCHS) + RATE / 20
+        rate = RATE * (1 - epoch / epochs) + RATE / 20
         for at in range(0, len(y), BATCH):
             own, step = order[at : at + BATCH], step + 1
             found = gradients(net, [data[i] for i in own], y[own], weights[own])
@@ -132,16 +134,22 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
     chosen each time: the first by a hash of their id. Without any labelled row
     the model is untrained.
     """
-    known = labels.where("quality in (0, 1)").select(F.col("doc_id"), F.col("quality").cast("int").alias("quality"))
+    known = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("quality"))
     if may_learn is not None:
         known = known.where(may_learn)
     known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_BYTES).join(known, "doc_id")
-    rows = []
+    # Ids and lengths alone decide which texts travel.
+    sized = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", F.xxhash64("text").alias("content"))
+    chosen = []
     for label in (0, 1):
-        own = texts.where(F.col("quality") == label)
-        rows += own.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_PER_CLASS).collect()
-    return fit([r["text"] for r in rows], [r["quality"] for r in rows])
+        own = sized.join(known.where(F.col("quality") == label), "doc_id").distinct()
+        chosen += own.orderBy(F.xxhash64("doc_id"), "doc_id", "content").limit(SAMPLE_PER_CLASS).collect()
+    if not chosen:
+        return fit([], [])
+    rows = docs.sparkSession.createDataFrame(chosen, "doc_id long, content long, quality int")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content")).join(F.broadcast(rows), ["doc_id", "content"])
+    found = sorted(texts.dropDuplicates(["doc_id", "content"]).collect(), key=lambda r: (r["doc_id"], r["content"]))
+    return fit([r["text"] for r in found], [r["quality"] for r in found])
 
 
 def score(docs: DataFrame, net: Net) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.common import map_rows, stored
+from trialspark.llm.common import map_rows, stored, those_in
 
 LENGTH, GRAM = 400, 100
 #: Bytes behind the anchor's start that quicksort looks at before the tries take over.
@@ -108,7 +108,11 @@ def trie_order(texts: list[bytes], group: list[int], depth: int) -> list[int]:
         if node.below is None and shared == len(text) == len(old):
             node.own.append(i)
         elif node.below is not None and node.depth == shared:
-            node.below[next_byte(text, shared)] = Node(len(text), own=[i])
+            equal = node.below.get(next_byte(text, shared))  # a text that ends here, too
+            if equal:
+                equal.own.append(i)
+            else:
+                node.below[next_byte(text, shared)] = Node(len(text), own=[i])
         else:
             fork = Node(shared, {next_byte(old, shared): node, next_byte(text, shared): Node(len(text), own=[i])})
             if parent is None:
@@ -251,7 +255,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     mixed = contents.join(classes.where("low != high").select("anchor"), "anchor").select("row", "anchor", "content")
     chosen = runs.join(mixed, ["row", "anchor", "content"]).dropDuplicates(["anchor", "content"])
     by_row = chosen.groupBy("row").agg(F.collect_list(F.struct("start", "end", "place", "anchor", "content")).alias("runs"))
-    pieces = map_rows(keyed.dropDuplicates(["row"]).join(by_row, "row").select("text", "runs"), _piece_rows, "anchor long, content long, place int, bytes binary")
+    by_row = stored(by_row, "chosen")
+    compared, _ = those_in(keyed.select("row", "text"), by_row, "row")
+    pieces = map_rows(compared.dropDuplicates(["row"]).join(by_row, "row").select("text", "runs"), _piece_rows, "anchor long, content long, place int, bytes binary")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         spans = repeated_spans([bytes(b) for b in rows["bytes"]], rows["place"].tolist())
@@ -264,7 +270,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         "row", (F.col("start") + F.col("a")).alias("a"), F.when(F.col("b") < 0, F.col("end")).otherwise(F.col("start") + F.col("b")).alias("b")
     )
     by_doc = spans.distinct().groupBy("row").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
-    return map_rows(
-        keyed.join(by_doc, "row", "left").select("doc_id", "text", "spans"), _cut_rows,
-        "doc_id long, text string, kept binary, removed array<struct<start:int,end:int>>",
-    )
+    by_doc = stored(by_doc, "spans")
+    cut, whole_texts = those_in(keyed, by_doc, "row")
+    no_spans = F.lit(None).cast("array<struct<a:int,b:int>>").alias("spans")
+    texts = cut.join(by_doc, "row", "left").select("doc_id", "text", "spans").unionByName(whole_texts.select("doc_id", "text", no_spans))
+    return map_rows(texts, _cut_rows, "doc_id long, text string, kept binary, removed array<struct<start:int,end:int>>")

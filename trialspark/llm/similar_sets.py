@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialspark.llm.common import lower_words, map_rows, stored
+from trialspark.llm.common import lower_words, map_rows, stored, those_in
 
 SHINGLE = 5
 #: Similar: 100 * intersection >= LIMIT * union.
