@@ -15,8 +15,8 @@ from trialspark.llm import benchmark_overlap, piece_tokens, quality_net, repeate
 from trialspark.llm.common import stored
 from trialspark.llm.jobs import piece_model, read
 
-#: Documents below this quality score go. Lower than one half, so that few good ones do.
-LEAST_QUALITY = 0.3
+#: Documents below this quality score go: those that the classifier calls bad.
+LEAST_QUALITY = 0.5
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
