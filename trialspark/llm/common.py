@@ -107,14 +107,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def those_in(df: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` whose ``column`` (long) may be among ``ids``, and the rest, which surely aren't.
+    """Rows of ``df`` whose ``column`` (a number) may be among ``ids``, and the rest, which surely aren't.
 
     Keeps most rows with long texts out of a later join's shuffle. What travels to
     the tasks is a bitmap of hashes of FILTER_BITS bits, however many ids there are;
     with very many ids it lets more rows through, never fewer. Nulls aren't among
     ids.
     """
-    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    place = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS))
     words = ids.where(F.col(column).isNotNull()).select(place.alias("p")).groupBy(F.shiftright("p", 5).cast("int").alias("w")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(p & 31 as int))")).alias("bits")
     )
@@ -130,11 +130,19 @@ def those_in(df: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, Dat
                 left = batch.filter(pa.array(known == inside))
                 yield left.select(range(batch.num_columns - 1))
 
-        return df.withColumn("_place", place).mapInArrow(run, df.schema)
+        return df.select("*", place.alias("place")).mapInArrow(run, df.schema)
 
     return chosen(True), chosen(False)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def parts_for(texts: DataFrame, column: str = "text", task_bytes: int = TASK_BYTES) -> int:
     """How many parts hold about ``task_bytes`` of text each."""
     total = texts.agg(F.sum(F.octet_length(column)).alias("b")).first()["b"] or 0

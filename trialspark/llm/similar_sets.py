@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialspark.llm.common import lower_words, map_rows, stored, those_in
+from trialspark.llm.common import free_name, lower_words, map_rows, stored, those_in
 
 SHINGLE = 5
 #: Similar: 100 * intersection >= LIMIT * union.
@@ -35,8 +35,8 @@ LIMIT = 75
 SMALL = 64
 #: Partitions over the least number that works, so that empty ones don't matter.
 SPARE = 1.15
-#: Sets of a shared signature that each other one is compared with, at most.
-SLICES = 8
+#: Parts of a signature's sets, each with its own hub, and hubs that a set is compared with at most.
+SLICES, HUBS = 8, 2
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -168,6 +168,9 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     hubs = ranked.groupBy("signature", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice")).agg(F.max(F.struct("weight", "doc_id", "size")).alias("hub"))
     pairs = ranked.join(hubs.select("signature", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")), "signature").where("doc_id != hub")
     pairs = pairs.where(100 * F.least("size", "hub_size") >= LIMIT * F.greatest("size", "hub_size"))
+    # The hubs that share most with a document are the likeliest to be similar.
+    best = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("c"), "hub"))
+    pairs = pairs.groupBy("doc_id", "hub").agg(F.count("*").alias("c")).withColumn("best", best).where(F.col("best") <= HUBS)
     return pairs.select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
 
 
@@ -193,8 +196,10 @@ def bridging_pairs(docs: DataFrame, shared: DataFrame, grouped: DataFrame) -> Da
     apart = (F.min("component") != F.max("component")).alias("apart")
     mixed = placed.groupBy("signature").agg(apart).where("apart").select("signature")
     open_docs = placed.join(mixed, "signature").groupBy("doc_id", "component").agg(F.count("*").alias("c"), F.min("need").alias("need")).where("c >= need")
+    open_docs = stored(open_docs.select("doc_id", "component"), "open")
+    texts, _ = those_in(docs.select("doc_id", "text"), open_docs, "doc_id")
     sets = map_rows(
-        docs.join(open_docs.select("doc_id", "component"), "doc_id").select("doc_id", "component", "text"), _element_rows,
+        texts.join(open_docs, "doc_id").select("doc_id", "component", "text"), _element_rows,
         "doc_id long, component long, size int, version long, elements array<long>",
     )
     rows = stored(sets.select("doc_id", "component", "size", "version", F.explode("elements").alias("element")), "elements")
@@ -210,7 +215,8 @@ def bridging_pairs(docs: DataFrame, shared: DataFrame, grouped: DataFrame) -> Da
 
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose documents are similar, found by comparing whole sets."""
-    texts = docs.where("text is not null")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts, _ = those_in(docs.where("text is not null").select("doc_id", "text"), ids, "doc_id")
     compared = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -252,5 +258,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     All columns stay as they are; rows without an id or without words are kept.
     """
-    others = similar_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    name = free_name(docs, "other")
+    others = stored(similar_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct(), "others")
+    possible, rest = those_in(docs, others.withColumnRenamed(name, "doc_id"), "doc_id")
+    return possible.join(others, F.col("doc_id") == F.col(name), "left_anti").unionByName(rest)
