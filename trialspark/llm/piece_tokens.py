@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import ahocorasick
 import sentencepiece
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from trialspark.llm.common import map_rows
 
 SPACE = "▁"
-#: Words, and neighbouring pieces, that a task remembers.
-REMEMBERED = 250_000
+#: Words, and pairs of neighbouring pieces, that a process remembers: some 100 MB each.
+REMEMBERED, REMEMBERED_PAIRS = 500_000, 1_000_000
 #: Positions between two looks for a boundary that all paths share.
 STRIDE = 64
 
@@ -162,7 +162,7 @@ class PieceEncoder:
     def check(self, pair: int) -> bool:
         """Look up ``stay_apart`` for two neighbours and remember the answer."""
         left, right = divmod(pair, self.many)
-        if len(self.known_pairs) >= REMEMBERED:
+        if len(self.known_pairs) >= REMEMBERED_PAIRS:
             self.known_pairs.clear()
         apart = self.stay_apart(None if left == self.start else self.strings[left], self.strings[right])
         self.known_pairs[pair] = apart
@@ -184,18 +184,18 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of ``text``; none for a null or empty one."""
-        out: list[int] = []
+        units = self.units.findall(self.library.normalize(text)) if text else []
         words = self.words
-        for unit in self.units.findall(self.library.normalize(text)) if text else ():
-            ids = words.get(unit)
-            if ids is None:
-                ids = self.unit_ids(unit)
-                if len(unit) <= 2 * self.longest:
-                    if len(words) >= REMEMBERED:
-                        words.clear()
-                    words[unit] = ids
-            out += ids
-        return out
+        found = list(map(words.get, units))
+        if None in found:
+            for k, unit in enumerate(units):
+                if found[k] is None:
+                    ids = found[k] = words.get(unit) or self.unit_ids(unit)
+                    if len(unit) <= 2 * self.longest:
+                        if len(words) >= REMEMBERED:
+                            words.clear()
+                        words[unit] = ids
+        return list(chain.from_iterable(found))
 
     def ids_of(self, character: str) -> list[int]:
         """Ids of a character that is no piece: its bytes, or the unknown id."""
