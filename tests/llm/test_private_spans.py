@@ -5,6 +5,7 @@ All addresses and numbers are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -101,3 +102,17 @@ def test_long_texts_are_read_to_the_end(spark, net):
 
 def test_learning_without_documents(spark):
     assert ps.learn(ps.labelled_examples([])[:5], steps=2).follow.shape == (ps.TAGS, ps.TAGS)
+
+
+def test_query_lists_spans_as_text(spark, sf001):
+    from trialspark.llm.jobs import private_spans, read
+
+    texts = {r.doc_id: r.text for r in read(spark, sf001, "documents").collect()}
+    written = lambda spans: ",".join(f"{ps.KINDS[k]}:{a}:{b}" for a, k, b in spans)
+    got = private_spans(spark, sf001).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        usual = plainly(texts[r.doc_id] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == i for _, k, _ in usual) for i in range(4)]
+        assert r.base_sha256 == hashlib.sha256(written(usual).encode()).hexdigest()
+        assert not usual or set(written(usual).split(",")) <= set(r.spans.split(","))

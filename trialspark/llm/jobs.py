@@ -126,7 +126,7 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.array(*map(F.lit, KINDS))
     ranked = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.end, s.kind)))
     written = lambda spans: F.array_join(F.transform(ranked(spans), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter("usual", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    count = lambda kind: F.size(F.filter("usual", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *counts, F.sha2(written(F.col("usual")), 256).alias("base_sha256"), written(F.concat("usual", "added")).alias("spans")
+        "doc_id", *map(count, KINDS), F.sha2(written(F.col("usual")), 256).alias("base_sha256"), written(F.concat("usual", "added")).alias("spans")
     )
