@@ -43,9 +43,14 @@ def concat_text(*cols: ColumnOrName) -> Column:
 
 # Leading or trailing white space in the Unicode sense: spaces, tabs,
 # no-break spaces and line breaks.
-_EDGE_WHITE_SPACE = r"\A[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+\z"
+_EDGE_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+
+
+def trim_white_space(c: ColumnOrName) -> Column:
+    """Strip white space of any kind at both ends, line breaks and no-break spaces included."""
+    return F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
 
 
 def fold_name(c: ColumnOrName) -> Column:
     """Fold a name for spelling comparison: lower case, edge white space removed."""
-    return F.regexp_replace(F.lower(_col(c)), _EDGE_WHITE_SPACE, "")
+    return trim_white_space(F.lower(_col(c)))

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark import schemas
-from trialspark.plans import build, checks, registry, reports
+from trialspark.plans import build, checks, cleaning, comparison, cube, keyed_load, published, record_model, registry, reports
 from trialspark.plans.model import condition_tokens
 from trialspark.sources import export_files as ef
+from trialspark.sources.csv_files import write_csv
 from trialspark.sources.snapshot import sample_snapshot
 from trialspark.sources.tables import (
     new_run_dir,
@@ -353,6 +354,32 @@ def incremental_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.load_audit(model.tables())
 
 
+def publish_registry_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and publish the model; every column as read by its published name."""
+    published.publish_model(staging(spark, data_dir))
+    return published.describe_published(spark)
+
+
+def load_release_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the release into tables that enforce its keys; rows stored and rejected per table."""
+    _, outcomes = keyed_load.load_with_keys(release_model(spark, data_dir), new_run_dir(spark, "keyed_release"))
+    return keyed_load.load_outcomes(outcomes, "release_")
+
+
+def record_linked_registry_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model free of duplication; each trial with its numbers of links."""
+    model = record_model.record_linked_model(staging(spark, data_dir), new_run_dir(spark, "record_model"))
+    return record_model.trial_link_counts(model)
+
+
+def release_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.change_report(release_model(spark, data_dir), staging(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.dashboard_cube(release_model(spark, data_dir))
+
+
 # -- CSV deliveries --------------------------------------------------------------
 
 
@@ -374,6 +401,23 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged
 
 
+def csv_load_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export as CSV under other column names, then load staging from those files alone."""
+    location = new_run_dir(spark, "csv_load")
+    header = [f"field {i}" for i in range(1, len(schemas.STAGING_COLUMNS) + 1)]
+    write_csv(staging(spark, data_dir), f"{location}/files", header)
+    staged = write_table(ef.csv_ingest(spark, f"{location}/files"), f"{location}/staging")
+    checks.load_audit({"staging": staged}).write.parquet(f"{location}/load_audit")
+    return staged
+
+
+def clean_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export, write it as CSV for the load, and return the records read back."""
+    files = f"{new_run_dir(spark, 'clean_export')}/files"
+    write_csv(cleaning.clean_records(staging(spark, data_dir)), files)
+    return ef.csv_ingest(spark, files)
+
+
 def registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files to staging, staging to a checked model, model to dashboard datasets."""
     location = new_run_dir(spark, "refresh")
