@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_staging, stored
+from tests.oracle_compare import duck
 from trialspark import schemas
 from trialspark.plans import checks, jobs, published, reports
 from trialspark.plans.build import normalize
+from trialspark.plans.carried_ids import PUBLISHED_IDS_SQL
 from trialspark.plans.cleaning import clean_records
 from trialspark.plans.comparison import change_report
 from trialspark.plans.keyed_load import load_outcomes, load_with_keys
@@ -144,3 +146,13 @@ def test_link_reports_on_worked_out_rows(spark, model):
     assert rows(reports.approx_top_conditions(model, 1).select("condition_name")) == [("Flu",)]
     links = reports.condition_intervention_links(model)
     assert links.where(F.col("condition_name") == "Flu").count() == 2 * 2 + 1 + 1
+
+
+def test_published_ids_are_kept_and_new_ones_are_new(spark, odd):
+    got = jobs.carry_over_published_ids(spark, odd).collect()
+    assert sorted((tuple(r[:4]) for r in got), key=str) == sorted(duck(odd).sql(PUBLISHED_IDS_SQL).fetchall(), key=str)
+    assert len({(r.dimension, r.id) for r in got}) == len(got)
+    assert 0 < sum(r.published_id is not None for r in got) < len(got)
+    used = {r[0] for r in jobs.release_model(spark, odd).interventions.select("intervention_id").collect()}
+    for r in got:
+        assert r.id == r.published_id or r.published_id is None and (r.dimension != "intervention" or r.id not in used)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark import schemas
-from trialspark.plans import build, checks, cleaning, comparison, cube, keyed_load, published, record_model, registry, reports
+from trialspark.plans import build, carried_ids, checks, cleaning, comparison, cube, keyed_load, published, record_model, registry, reports
 from trialspark.plans.model import condition_tokens
 from trialspark.sources import export_files as ef
 from trialspark.sources.csv_files import write_csv
@@ -372,6 +372,12 @@ def record_linked_registry_model(spark: SparkSession, data_dir: str) -> DataFram
     return record_model.trial_link_counts(model)
 
 
+def carry_over_published_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the model with the release's ids; each dimension row with its old and its current id."""
+    release = release_model(spark, data_dir)
+    return carried_ids.model_with_published_ids(staging(spark, data_dir), release, new_run_dir(spark, "carried_model"))[1]
+
+
 def release_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.change_report(release_model(spark, data_dir), staging(spark, data_dir))
 
