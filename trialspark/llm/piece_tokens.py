@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from trialspark.llm.common import map_rows
 
 SPACE = "▁"
-#: Words, and pairs of neighbouring pieces, that a process remembers: some 100 MB each.
-REMEMBERED, REMEMBERED_PAIRS = 500_000, 1_000_000
+#: Words, and pairs of neighbouring pieces, that a process remembers: some 50 MB each.
+REMEMBERED, REMEMBERED_PAIRS = 250_000, 400_000
 #: Positions between two looks for a boundary that all paths share.
 STRIDE = 64
 
