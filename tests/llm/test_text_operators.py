@@ -140,11 +140,39 @@ def test_score_uses_the_pairs_of_rare_words(spark, monkeypatch):
     assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(expected)
 
 
-def test_page_without_article_loses_what_its_host_repeats():
-    pages = [f"<div><p>Home News Sport Weather Radio Shop Help Contact</p><p>Story {k} &amp; more{k}</p></div>" for k in range(4)]
-    assert host_boilerplate.main_texts([*pages, None]) == ["0 & more0", "1 & more1", "2 & more2", "3 & more3", ""]
-    page = "<nav>menu</nav><article><h1>A</h1><p>b\n c<br>d<aside>no</aside></article><footer>no</footer>"
-    assert host_boilerplate.main_texts([page]) == ["A\n\nb c d"]
+@pytest.mark.parametrize(("page", "text"), [
+    ("<nav>menu</nav><article><h1>A</h1><p>b\n c<br>d<aside>no</aside></article><footer>no</footer>", "A\n\nb c d"),
+    ("<article><p title=it's>First part don't go</p><p data-a='>'>x &lt; y</p></article>", "First part don't go\n\nx < y"),
+    ("<article><p class=\"advert\">Buy <b>now</b><p>One<span class=sponsored>a<span>b</span>c</span> two</p></article>", "One two"),
+    ("<article><ul class='share'><li><p>no<p>no</ul><p>yes <i id=x>it</i> is</p></article>", "yes it is"),
+    ("<div><p>The main text is here.</p></div><article>A teaser</article>", "The main text is here.\n\nA teaser"),
+    ("", ""), (None, ""), ("<p", ""), ("a<b", "a"),
+])
+def test_markup_of_one_page(spark, page, text):
+    got = host_boilerplate.extract_main_text(spark.createDataFrame([(1, None, page)], "page_id long, url string, html string")).collect()
+    assert [tuple(r) for r in got] == [(1, None, text)]
+
+
+@pytest.mark.parametrize("parts", ["1", "8", "200"])
+def test_pages_lose_what_their_whole_host_repeats(spark, parts):
+    menu, notice = "Home News Sport Weather Radio Shop Help Contact", "we value what you read and how you read it here"
+    rows, expected = [], []
+    for k in range(60):
+        said = f"<p>{notice}</p>" if k % 20 == 0 else ""
+        rows.append((k, "http://a.example/x", f"<div><p>{menu}</p><p>Story {k} &amp; more{k}</p>{said}</div>", 0))
+        expected.append((k, f"{k} & more{k}"))
+    # Another host has the notice on two pages only, one of them copied often.
+    rows += [(k, "http://b.example/", f"<p>{notice}</p><p>{min(k, 101)}</p>", 0) for k in range(100, 110)]
+    expected += [(k, f"{notice}\n\n{min(k, 101)}") for k in range(100, 110)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int").repartition(int(parts))
+        got = host_boilerplate.extract_main_text(pages).collect()
+        assert host_boilerplate.extract_main_text(pages.limit(0)).collect() == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r.page_id, r.text) for r in got) == expected
 
 
 def test_quality_net_learns_a_visible_difference():
