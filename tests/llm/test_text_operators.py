@@ -113,6 +113,28 @@ def test_benchmark_items_with_replaced_words_are_found(spark):
     assert {(r.doc_id, r.item_id, r.n_equal) for r in found} == {(1, 7, 32), (4, 7, 40)}
 
 
+def test_items_of_every_length_are_found(spark):
+    own = random.Random(8)
+    items = [(n * 10 + k, " ".join(f"w{own.randrange(10**6)}" for _ in range(n))) for n in range(1, 31) for k in range(10)]
+    exact = [(i, f"Some words before, {t.upper()}! And after.") for i, t in items] + [(-1, "nothing of it"), (-2, None), (-3, "")]
+    changed = []
+    for i, t in items:
+        words = t.split()
+        for k in own.sample(range(len(words)), len(words) // 4 if len(words) >= benchmark_overlap.SPAN else 1):
+            words[k] = "other"
+        changed.append((i, "before " + " ".join(words) + " after"))
+    benchmark = spark.createDataFrame([*items, (0, ""), (1, None)], "item_id long, text string")
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.n_equal) for r in benchmark_overlap.benchmark_overlaps(frame(exact), benchmark).collect()}
+    assert found == {(i, i, i // 10) for i, _ in items}
+    sizes = collections.Counter(r.doc_id // 10 for r in benchmark_overlap.benchmark_overlaps(frame(changed), benchmark).collect())
+    assert all((sizes[n] >= 9) if n >= benchmark_overlap.SPAN else not sizes[n] for n in range(1, 31)), sizes
+    kept = benchmark_overlap.without_benchmark(frame(exact).withColumn("_leaked", F.lit(1)), benchmark)
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in exact if i < 10 * benchmark_overlap.SPAN}
+    assert benchmark_overlap.benchmark_overlaps(frame(exact), benchmark.limit(0)).isEmpty()
+    assert benchmark_overlap.benchmark_overlaps(frame([]), benchmark).isEmpty()
+
+
 def test_base_score_equals_counts(docs):
     texts = [[*lower_words(t), None] for _, t, _ in ROWS]
     count = collections.Counter(w for t in texts for w in t)
