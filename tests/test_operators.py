@@ -43,12 +43,22 @@ def test_hot_keys_on_either_side_are_split(spark, hot_side):
     left, right = (many, few) if hot_side == "left" else (few, many)
     hot, partitions = key_parts(left, right, ["k"], 100)
     rows = hot.collect()
-    assert [(r.k, r["__parts"], r["__split_left"]) for r in rows] == [("hot", 20, hot_side == "left")]
+    assert [(r.k, r["__across"], r["__along"]) for r in rows] == [("hot", *((20, 1) if hot_side == "left" else (1, 20)))]
     assert len(rows) < partitions
     got = expanding_join(left, right, ["k"], rows_per_task=100)
     assert _rows(got.select("k", "v", "w")) == _rows(many.join(few, "k").select("k", "v", "w"))
 
 
+def test_key_hot_on_both_sides_makes_few_copies(spark):
+    left = spark.range(0, 900).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
+    right = spark.range(0, 400).select(F.lit("hot").alias("k"), F.col("id").alias("w"))
+    (row,) = key_parts(left, right, ["k"], 1000)[0].collect()
+    across, along = row["__across"], row["__along"]
+    assert across * along >= 360 and 900 * along + 400 * across < 1.1 * 2 * (360 * 900 * 400) ** 0.5
+    got = expanding_join(left, right, ["k"], rows_per_task=1000)
+    assert got.count() == got.distinct().count() == 900 * 400
+
+
 def test_primary_and_foreign_key_checks(spark):
     parent = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id bigint")
     v = {(r.id, r.problem): r.row_count for r in primary_key_violations(parent, ["id"]).collect()}

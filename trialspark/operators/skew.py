@@ -4,9 +4,11 @@ Registry data is skewed: one sponsor files a tenth of all records, a few
 generic titles recur everywhere, and ``Placebo`` carries dozens of
 description variants.  A plain shuffle join sends every row of a key to one
 task.  :func:`expanding_join` counts the rows of each key on both sides, gives
-a key as many parts as it has tasks' worth of rows, spreads its larger side
-over them and repeats the other side's matching rows in each.  The result is
-exactly the plain join's.
+a key as many parts as it has tasks' worth of rows, and lays them out as a
+grid: left rows are spread over its rows and repeated along them, right rows
+likewise over its columns.  With one small side the grid is a single line; with
+two large ones a row is copied about as often as the square root of the parts.
+The result is exactly the plain join's.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ ROWS_PER_TASK = 1_000_000
 
 
 def key_parts(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int) -> tuple[DataFrame, int]:
-    """Keys that outgrow a task, with their number of parts; and the partitions to join in.
+    """Keys that outgrow a task, with the grid of their parts; and the partitions to join in.
 
     A key weighs as much as its output or its rows on either side, whichever is
     most.  Only keys above ``rows_per_task`` are listed, so there are fewer of
-    them than partitions, however large the tables are.
+    them than partitions, however large the tables are.  ``__across`` parts share
+    the left rows and ``__along`` the right ones, in proportion to the two sides,
+    which makes the fewest copies.
     """
     counts = (
         left.groupBy(*on).agg(F.count(F.lit(1)).alias("__l"))
@@ -35,10 +39,10 @@ def key_parts(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tas
     weighed = counts.withColumn("__rows", F.greatest(F.col("__l") * F.col("__r"), "__l", "__r"))
     total = weighed.agg(F.sum("__rows")).first()[0] or 0
     width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.ceil(F.col("__rows") / rows_per_task)
+    across = F.greatest(F.lit(1), F.least(parts, F.round(F.sqrt(parts * F.col("__l") / F.col("__r"))))).cast("int")
     hot = weighed.where((F.col("__rows") > rows_per_task) & (F.col("__l") > 0) & (F.col("__r") > 0)).select(
-        *on,
-        F.ceil(F.col("__rows") / rows_per_task).cast("int").alias("__parts"),
-        (F.col("__l") >= F.col("__r")).alias("__split_left"),
+        *on, across.alias("__across"), F.ceil(parts / across).cast("int").alias("__along")
     )
     return hot, max(width, -(-total // rows_per_task))
 
@@ -63,12 +67,17 @@ def expanding_join(
     # Fewer rows than partitions: computed once, then sent to both sides.
     hot = F.broadcast(left.sparkSession.createDataFrame(hot.collect(), hot.schema))
 
-    def parted(side: DataFrame, splits: Column, by: Sequence[str]) -> DataFrame:
-        every = F.sequence(F.lit(0), F.col("__parts") - 1)
-        one = F.array(F.pmod(F.xxhash64(*by), F.col("__parts")).cast("int"))
-        part = F.when(F.col("__parts").isNull(), F.array(F.lit(0))).when(splits, one).otherwise(every)
-        return side.join(hot, on, "left").select(*side.columns, F.explode(part).alias("__part")).repartition(partitions, *on, "__part")
+    def parted(side: DataFrame, part: Column) -> DataFrame:
+        parts = F.when(F.col("__across").isNull(), F.array(F.lit(0))).otherwise(part)
+        return side.join(hot, on, "left").select(*side.columns, F.explode(parts).alias("__part")).repartition(partitions, *on, "__part")
 
-    a = parted(left, F.col("__split_left"), salt_by or left.columns)
-    b = parted(right, ~F.col("__split_left"), right.columns)
+    def share(by: Sequence[str], of: str) -> Column:
+        return F.pmod(F.xxhash64(*by), F.col(of)).cast("int")
+
+    a = parted(left, F.transform(
+        F.sequence(F.lit(0), F.col("__along") - 1), lambda k: share(salt_by or left.columns, "__across") * F.col("__along") + k
+    ))
+    b = parted(right, F.transform(
+        F.sequence(F.lit(0), F.col("__across") - 1), lambda k: k * F.col("__along") + share(right.columns, "__along")
+    ))
     return a.join(b, [*on, "__part"]).drop("__part")

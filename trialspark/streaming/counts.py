@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialspark.functions import list_tokens
-from trialspark.streaming.sinks import append_epoch, latest_rows, run_until_caught_up
+from trialspark.streaming.sinks import append_epoch, last_epoch, latest_rows, run_until_caught_up
 
 
 def condition_counts(stream: DataFrame) -> DataFrame:
@@ -39,39 +39,26 @@ def current_condition_counts(spark: SparkSession, location: str) -> DataFrame:
     return latest_rows(spark, location, ["condition_name"], ["occurrences"], schema)
 
 
-def organization_class_counts(stream: DataFrame) -> DataFrame:
-    """Running records per (sponsor name, class) (streaming)."""
+def organization_activity(stream: DataFrame) -> DataFrame:
+    """Running trials per sponsor name (streaming): records times classes, as the model counts them.
+
+    A name's state is a counter and the few classes it was delivered with, NULL
+    being one of them.
+    """
     return (
         stream.where(F.col("organization_full_name").isNotNull())
-        .groupBy(
-            F.col("organization_full_name").alias("organization_name"), "organization_class"
-        )
-        .agg(F.count(F.lit(1)).alias("records"))
+        .groupBy(F.col("organization_full_name").alias("organization_name"))
+        .agg((F.count(F.lit(1)) * F.size(F.collect_set(F.struct("organization_class")))).cast("bigint").alias("trials"))
     )
 
 
 def run_organization_activity(stream: DataFrame, location: str, checkpoint: str) -> None:
-    writer = organization_class_counts(stream).writeStream.outputMode("update").foreachBatch(
-        append_epoch(location)
-    )
+    """Each micro-batch stores the whole view anew, so a class new to a name restates its row."""
+    writer = organization_activity(stream).writeStream.outputMode("complete").foreachBatch(append_epoch(location))
     run_until_caught_up(writer, checkpoint)
 
 
 def current_organization_activity(spark: SparkSession, location: str) -> DataFrame:
-    """One current row per name: records times classes, as the model counts trials.
-
-    A class new to a name restates that name's count on the next read.
-    """
-    schema = T.StructType(
-        [
-            T.StructField("organization_name", T.StringType()),
-            T.StructField("organization_class", T.StringType()),
-            T.StructField("records", T.LongType()),
-        ]
-    )
-    per_class = latest_rows(
-        spark, location, ["organization_name", "organization_class"], ["records"], schema
-    )
-    return per_class.groupBy("organization_name").agg(
-        (F.sum("records") * F.count(F.lit(1))).cast("bigint").alias("trials")
-    )
+    """The view as of the last micro-batch: one stored row per name."""
+    stored = last_epoch(spark, location)
+    return spark.createDataFrame([], "organization_name string, trials bigint") if stored is None else stored

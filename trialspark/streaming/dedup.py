@@ -3,12 +3,13 @@
 Records are keyed by a SHA-256 digest of their 16 columns.  A streaming
 aggregation per digest keeps, in checkpointed state, only the digest, the
 earliest landing time and the first and last micro-batch that saw it -- some
-60 bytes per distinct record, however long its text.  Each micro-batch
-emits the records first seen in it: their text is fetched from the landed
-files by a scan limited to the micro-batch's landing-time range (Parquet
-statistics skip the other files) and matched on digest and landing time.
-Every emitted record is appended once per epoch; a record delivered again
-later (any number of days) only updates state and is never emitted twice.
+60 bytes per distinct record, however long its text.  Files may be read in any
+order, so nothing is emitted before the stream has caught up with all files
+that have landed.  Then the records first seen since the last emission are
+fetched from the landed files by a scan limited to their landing times (Parquet
+statistics skip the other files), matched on digest and landing time, and
+appended once.  A record delivered again later (any number of days) only
+updates state and is never emitted twice.
 
 The landed files must stay in the folder until the stream has passed them.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trialspark.plans.registry import record_digest
 from trialspark.schemas import STAGING_COLUMNS
-from trialspark.streaming.sinks import append_epoch, epoch_stored, run_until_caught_up, stored_epochs
+from trialspark.streaming.sinks import EPOCH, append_epoch, newest_epoch, run_until_caught_up, stored_epochs
 
 _BATCH_TS = "__batch_ts"
 
@@ -44,36 +45,41 @@ def run_first_seen(
     stream: DataFrame, landed: Callable[[], DataFrame], location: str, checkpoint: str
 ) -> None:
     """Run the dedup stream; ``landed`` reads the stream's files as a table."""
-    emit = append_epoch(location)
-
-    def emit_new(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if epoch_stored(spark, location, epoch):
-            return
-        new = batch.where(F.col("__first_batch") == F.col("__last_batch")).select(
-            F.col("record_key").alias("__key"), F.col("first_received_at").alias("__at")
-        ).persist()
-        try:
-            lo, hi = new.agg(F.min("__at"), F.max("__at")).first()
-            if lo is None:
-                return
-            raw = landed().where(F.col("received_at").between(lo, hi))
-            records = (
-                raw.select(*STAGING_COLUMNS, "received_at", record_digest().alias("record_key"))
-                .join(
-                    new,
-                    (F.col("record_key") == F.col("__key")) & (F.col("received_at") == F.col("__at")),
-                    "left_semi",
-                )
-                .dropDuplicates(["record_key"])
-                .select(*STAGING_COLUMNS, F.col("received_at").alias("first_received_at"), "record_key")
-            )
-            emit(records, epoch)
-        finally:
-            new.unpersist()
-
-    writer = first_sightings(stream).writeStream.outputMode("update").foreachBatch(emit_new)
+    sightings = f"{location.rstrip('/')}-sightings"
+    writer = first_sightings(stream).writeStream.outputMode("update").foreachBatch(append_epoch(sightings))
     run_until_caught_up(writer, checkpoint)
+    emit_new(stream.sparkSession, sightings, landed, location)
+
+
+def emit_new(spark: SparkSession, sightings: str, landed: Callable[[], DataFrame], location: str) -> None:
+    """Append the records first seen in the micro-batches since the last emission.
+
+    An emission bears the number of the last micro-batch it covers, so one that
+    broke off is made up for by the next run.
+    """
+    upto, done = newest_epoch(spark, sightings), newest_epoch(spark, location)
+    if upto is None or upto == done:
+        return
+    since = stored_epochs(spark, sightings).where(F.col(EPOCH) > (-1 if done is None else done))
+    # A row's last batch is the one that wrote it: the earliest of them opened this stretch.
+    opened = since.agg(F.min("__last_batch")).first()[0]
+    new = (
+        since.where(F.col("__first_batch") >= F.lit(opened))
+        .groupBy(F.col("record_key").alias("__key")).agg(F.min("first_received_at").alias("__at"))
+    )
+    lo, hi = new.agg(F.min("__at"), F.max("__at")).first()
+    raw = landed().where(F.col("received_at").between(F.lit(lo), F.lit(hi)))
+    records = (
+        raw.select(*STAGING_COLUMNS, "received_at", record_digest().alias("record_key"))
+        .join(
+            new,
+            (F.col("record_key") == F.col("__key")) & (F.col("received_at") == F.col("__at")),
+            "left_semi",
+        )
+        .dropDuplicates(["record_key"])
+        .select(*STAGING_COLUMNS, F.col("received_at").alias("first_received_at"), "record_key")
+    )
+    append_epoch(location)(records, upto)
 
 
 def emitted_records(spark: SparkSession, location: str, like: DataFrame) -> DataFrame:
