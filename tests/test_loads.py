@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from trialspark.plans import build, jobs
 from trialspark.sources import export_files as ef
-from trialspark.sources.tables import registry_export, staging
+from trialspark.sources.tables import STATE_DIR, registry_export, staging
 
 HEADER = ",".join(
     [
@@ -119,3 +119,19 @@ def test_incremental_load_resumes_after_a_failure(spark, sf001, tmp_path, monkey
     full = build.normalize(staging(spark, sf001), str(tmp_path / "full"))
     for a, b in zip(_content(resumed), _content(full)):
         assert _same_rows(a, b)
+
+
+def test_second_call_adds_to_the_first_model(spark, sf001, tmp_path):
+    folder = str(tmp_path / "data")
+    export = spark.read.parquet(f"{sf001}/registry_export.parquet")
+    first, second = (r[0] for r in export.select("batch_id").distinct().orderBy("batch_id").limit(2).collect())
+    spark.conf.set(STATE_DIR, str(tmp_path / "state"))
+    try:
+        for batch in (first, second):
+            export.where(F.col("batch_id") == batch).write.mode("append").parquet(f"{folder}/registry_export.parquet")
+            counts = {r[0]: r[1] for r in jobs.incremental_registry_load(spark, folder).collect()}
+    finally:
+        spark.conf.unset(STATE_DIR)
+    (kept,) = (tmp_path / "state").iterdir()
+    assert sorted(r[0] for r in spark.read.parquet(f"{kept}/_loaded_batches").collect()) == [first, second]
+    assert counts == {r[0]: r[1] for r in jobs.build_registry_model(spark, folder).collect() if r[0] in counts}

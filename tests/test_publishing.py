@@ -143,7 +143,7 @@ def test_link_reports_on_worked_out_rows(spark, model):
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
     assert rows(reports.condition_trial_counts(model)) == [("Flu", 4), ("Gout", 1), ("gout", 1)]
     assert rows(reports.intervention_usage_counts(model)) == [("Placebo", 5, 2)]
-    assert rows(reports.approx_top_conditions(model, 1).select("condition_name")) == [("Flu",)]
+    assert rows(reports.approx_top_conditions(model)) == [("Flu", 4), ("Gout", 1), ("gout", 1)]
     links = reports.condition_intervention_links(model)
     assert links.where(F.col("condition_name") == "Flu").count() == 2 * 2 + 1 + 1
 

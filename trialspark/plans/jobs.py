@@ -18,7 +18,7 @@ from trialspark.sources import export_files as ef
 from trialspark.sources.csv_files import write_csv
 from trialspark.sources.snapshot import sample_snapshot
 from trialspark.sources.tables import (
-    new_run_dir,
+    lasting_dir, new_run_dir,
     registry_export,
     release_model,
     staging,
@@ -347,10 +347,13 @@ def sampled_registry_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export batch by batch into one model; row counts at the end."""
+    """Add the export's batches that the model lacks, one by one; row counts at the end.
+
+    The model lasts from call to call if the session names a folder for it.
+    """
     export = registry_export(spark, data_dir)
     batches = [r[0] for r in export.select("batch_id").distinct().orderBy("batch_id").collect()]
-    model = build.incremental_load(export, new_run_dir(spark, "incremental_model"), batches)
+    model = build.incremental_load(export, lasting_dir(spark, "incremental_model", data_dir), batches)
     return checks.load_audit(model.tables())
 
 

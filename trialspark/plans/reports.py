@@ -356,20 +356,23 @@ def organization_profile(m: Model) -> DataFrame:
     )
 
 
+#: Names that the sketch behind ``approx_top_conditions`` tracks: a count is off by at most 4 in so many links.
+TRACKED_NAMES = 50_000
+
+
 def approx_top_conditions(m: Model, k: int = 10) -> DataFrame:
-    """The ``k`` most linked conditions in one pass over the link table.
+    """The ``k`` most linked conditions, estimated in one pass with bounded memory.
 
-    Links are counted per condition id before names are joined, so the join sees
-    one row per id.  The counts are exact, well inside the tolerance an
-    approximate refresh allows.
+    A frequent-items sketch per task tracks up to TRACKED_NAMES names, whatever the
+    number of conditions; sketches are merged, so only they are shuffled after the
+    join with the names.  A NULL name counts like any other.
     """
-    links = m.trial_conditions.where(F.col("trial_id").isNotNull()).groupBy("condition_id").agg(F.count(F.lit(1)).alias("links"))
-    counts = (
-        links.join(m.conditions.select("condition_id", "condition_name"), "condition_id")
-        .groupBy("condition_name")
-        .agg(F.sum("links").alias("est_trials"))
+    linked = m.trial_conditions.where(F.col("trial_id").isNotNull()).join(
+        m.conditions.select("condition_id", F.coalesce(F.concat(F.lit("="), "condition_name"), F.lit("")).alias("name")), "condition_id"
     )
-    return top_k(counts, "est_trials", k, ["condition_name"])
+    top = linked.agg(F.expr(f"approx_top_k(name, {2 * k}, {TRACKED_NAMES})").alias("top")).select(F.inline("top"))
+    named = top.select(F.when(F.col("item") != "", F.substr("item", F.lit(2))).alias("condition_name"), F.col("count").alias("est_trials"))
+    return top_k(named, "est_trials", k, ["condition_name"])
 
 
 def trial_records(m: Model) -> DataFrame:

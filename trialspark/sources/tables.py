@@ -8,12 +8,16 @@ own, so a rerun rebuilds instead of appending and nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialspark import schemas
 
+#: The setting that names the folder where state, progress and output of jobs last.
+STATE_DIR = "spark.trialspark.state.dir"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -68,6 +72,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/trialspark/{name}-{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where a job for one data folder goes on from call to call.
+
+    It lies in the folder that STATE_DIR names; without that setting each call
+    starts anew in a folder of its own.
+    """
+    lasting = spark.conf.get(STATE_DIR, None)
+    if not lasting:
+        return new_run_dir(spark, job)
+    return f"{lasting.rstrip('/')}/{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def write_table(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table read back.
 
