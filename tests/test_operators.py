@@ -12,7 +12,7 @@ from trialspark.operators.keys import (
     surrogate_keys,
 )
 from trialspark.operators.skew import expanding_join, key_parts
-from trialspark.sources.snapshot import insert_if_absent, sample_snapshot
+from trialspark.sources.snapshot import insert_if_absent, sample_snapshot, touched_ranges
 
 
 def _rows(df):
@@ -78,6 +78,23 @@ def test_insert_if_absent_twice_adds_nothing(spark, scratch):
     assert _rows(spark.read.parquet(target)) == [(1, 1), (1, 2), (2, 1), (3, 3)]
 
 
+def test_small_insert_reads_few_files_of_a_clustered_table(spark, scratch):
+    target = f"{scratch}/links"
+    rows = lambda ids: ids.select(F.col("id").alias("a"), (F.col("id") % 3).alias("b"))
+    for start in range(0, 80_000, 10_000):
+        insert_if_absent(target, rows(spark.range(start, start + 10_000)), ["a", "b"], clustered=True)
+    batch = rows(spark.range(19_990, 20_005).union(spark.range(79_995, 80_005))).union(spark.createDataFrame([(7, 0), (None, 1)], "a long, b long"))
+    read = spark.read.parquet(target).where(touched_ranges(batch, "a"))
+    assert read.count() < 5000
+    assert read.select(F.input_file_name()).distinct().count() <= spark.read.parquet(target).select(F.input_file_name()).distinct().count() // 2
+    assert "PushedFilters: [Or(" in read._jdf.queryExecution().toString()
+    insert_if_absent(target, batch, ["a", "b"], clustered=True)
+    after = spark.read.parquet(target)
+    assert after.count() == after.distinct().count() == 80_005 + 2
+    insert_if_absent(target, batch.limit(0), ["a", "b"], clustered=True)
+    assert spark.read.parquet(target).count() == 80_007
+
+
 def test_snapshot_is_frozen_sub_multiset(spark, sf001, scratch):
     from trialspark.sources.tables import staging
 
