@@ -10,6 +10,7 @@ import pytest
 
 from tests.oracle_compare import duck, normalize
 from trialspark.plans import build, checks, jobs
+from trialspark.schemas import STAGING_COLUMNS
 from trialspark.sources.tables import staging
 
 SQL_MODEL = """
@@ -118,3 +119,12 @@ def test_build_jobs_agree(spark, sf001):
     assert counts["trials"] == jobs.build_trials(spark, sf001).count()
     assert counts["organizations"] == jobs.build_organizations(spark, sf001).count()
     assert counts["trial_conditions"] == jobs.build_trial_conditions(spark, sf001).count()
+
+
+def test_links_to_all_variants_of_a_name_take_little_room(spark, tmp_path):
+    # 300 made-up records share one name under 300 descriptions: 90,000 links.
+    values = {"organization_full_name": "'Org'", "brief_title": "concat('T', id)", "interventions": "'Placebo'", "intervention_description": "concat('D', id)"}
+    stg = spark.range(300).selectExpr(*(f"cast({values.get(c, 'null')} as string) as {c}" for c in STAGING_COLUMNS))
+    model = build.normalize(stg, str(tmp_path / "model"))
+    assert model.trial_interventions.distinct().count() == model.trial_interventions.count() == 90_000
+    assert sum(f.stat().st_size for f in (tmp_path / "model" / "trial_interventions").glob("*.parquet")) < 90_000

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle_compare import normalize
 from trialspark.operators.keys import (
     foreign_key_violations,
+    holds_pairs_once,
     primary_key_violations,
     surrogate_keys,
 )
@@ -125,3 +126,13 @@ def test_expanding_join_equals_plain_join(spark):
     for rows_per_task in (100, 10_000_000):
         got = expanding_join(left, right, ["k"], salt_by=["a"], rows_per_task=rows_per_task)
         assert _rows(got.select("k", "a", "b")) == _rows(plain)
+
+
+def test_repeated_and_missing_pairs_are_found_in_any_order(spark):
+    # Second numbers below zero, on both sides of a word's and of a group's edge.
+    rows = [(a, b) for a in (1, 2, -7) for b in (-300, -1, 0, 1, 63, 64, 255, 256, 1 << 40)]
+    table = lambda found: spark.createDataFrame(found, "a long, b long").repartition(3)
+    assert holds_pairs_once(table(rows), ["a", "b"])
+    assert holds_pairs_once(table([]), ["a", "b"])
+    for extra in ((2, 64), (-7, -300), (1, 1 << 40), (None, 5), (5, None), (None, None)):
+        assert not holds_pairs_once(table([*rows, extra]), ["a", "b"]), extra
