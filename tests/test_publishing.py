@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import edge_staging, stored
 from tests.oracle_compare import duck
 from trialspark import schemas
-from trialspark.plans import checks, jobs, published, reports
+from trialspark.plans import checks, cube, jobs, published, reports
 from trialspark.plans.build import normalize
 from trialspark.plans.carried_ids import PUBLISHED_IDS_SQL
 from trialspark.plans.cleaning import clean_records
@@ -156,3 +156,9 @@ def test_published_ids_are_kept_and_new_ones_are_new(spark, odd):
     used = {r[0] for r in jobs.release_model(spark, odd).interventions.select("intervention_id").collect()}
     for r in got:
         assert r.id == r.published_id or r.published_id is None and (r.dimension != "intervention" or r.id not in used)
+
+
+def test_cube_tasks_grow_in_number_with_the_rows(model, monkeypatch):
+    monkeypatch.setattr(cube, "ROWS_PER_TASK", 1)
+    rows = model.trials.count() + model.trial_conditions.count()
+    assert cube.facts_by_trial(model).rdd.getNumPartitions() == rows

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from trialspark.plans.model import Model
 
+#: Trials and links to conditions that one task repeats for every subset of FILTERS.
+ROWS_PER_TASK = 50_000
 FILTERS = ("organization_name", "condition_name", "phase", "study_type")
 
 
@@ -20,6 +22,17 @@ def trial_facts(m: Model) -> DataFrame:
     return trials.join(names, "organization_id", "left").join(linked, "trial_id", "left").select("trial_id", *FILTERS)
 
 
+def facts_by_trial(m: Model) -> DataFrame:
+    """``trial_facts`` with each trial in one task, in as many tasks as the tables' rows ask for.
+
+    A given number of partitions stays as it is. Left to itself, Spark merges small
+    ones, though each row will soon be sixteen.
+    """
+    rows = m.trials.count() + m.trial_conditions.count()
+    width = int(m.trials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return trial_facts(m).repartition(max(width, -(-rows // ROWS_PER_TASK)), "trial_id")
+
+
 def dashboard_cube(m: Model) -> DataFrame:
     """Distinct trials for each combination of values of each subset of FILTERS.
 
@@ -32,6 +45,5 @@ def dashboard_cube(m: Model) -> DataFrame:
         own = [F.col(c) if k else F.lit(None).cast("string") for c, k in zip(FILTERS, kept)]
         name = F.lit(",".join(c for c, k in zip(FILTERS, kept) if k))
         choices.append(F.struct(name.alias("filters"), *(v.alias(c) for v, c in zip(own, FILTERS))))
-    facts = trial_facts(m).repartition("trial_id")
-    chosen = facts.select("trial_id", F.explode(F.array(*choices)).alias("s")).select("trial_id", "s.*").distinct()
+    chosen = facts_by_trial(m).select("trial_id", F.explode(F.array(*choices)).alias("s")).select("trial_id", "s.*").distinct()
     return chosen.groupBy("filters", *FILTERS).agg(F.count("*").alias("trials"))
