@@ -197,6 +197,14 @@ def test_pages_lose_what_their_whole_host_repeats(spark, parts):
     assert sorted((r.page_id, r.text) for r in got) == expected
 
 
+def test_the_host_also_judges_pages_with_a_long_article(spark):
+    notice = "we value what you read and how you read it here"
+    rows = [(k, "http://a.example/x", f"<div>{notice}</div><div>{k} parts</div><article>{'long story ' * 20}{k}</article>") for k in range(5)]
+    got = host_boilerplate.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    # Articles stay whole although their pages share most of the words.
+    assert sorted((r.page_id, r.text) for r in got) == [(k, f"{k} parts\n\n{'long story ' * 20}{k}") for k in range(5)]
+
+
 def test_quality_net_learns_a_visible_difference():
     good = [" ".join(RNG.choices(PROSE[5].split(), k=60)) for _ in range(120)]
     texts, labels = good + [t.replace(" ", "### ") for t in good], [1] * 120 + [0] * 120

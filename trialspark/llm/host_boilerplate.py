@@ -1,10 +1,10 @@
 """Main text of web pages: markup first, then what a host repeats from page to page.
 
 Menus, forms, adverts, comments and the like go by their elements, roles and
-names. Where article elements hold most of what is left, they are the article.
-Every other page is judged against its whole host: its words form one stream, the
-stream's suffixes are grouped by their first RUN words over all pages, and a run
-that distinct pages share is boilerplate. What no other page repeats is kept.
+names. Every page is then judged against its whole host: its words outside of
+article elements form one stream, the stream's suffixes are grouped by their first
+RUN words over all pages, and a run that distinct pages share is boilerplate. What
+an article holds is kept, and so is what no other page repeats.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from trialspark.llm.common import stored, stream_rows
+from trialspark.llm.common import stored, stream_rows, those_in
 from trialspark.operators.skew import expanding_join
 
 #: Words of a repeated run; different pages of a host that must share it.
@@ -128,13 +128,10 @@ def runs_of(host: str, words: list[str]) -> list[int]:
 
 
 def parse_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The text of each page, and, if its host must decide, which of the blocks an article holds."""
+    """The text of each page, and which of its blocks an article holds; an empty text is one block without a word."""
     for *ids, html in rows:
         blocks = blocks_of(html or "")
-        held = sum(len(words) for words, inside in blocks if inside)
-        decided = 2 * held >= sum(len(words) for words, _ in blocks)
-        text = "\n\n".join(" ".join(words) for words, inside in blocks if inside or not decided)
-        yield *ids, text, None if decided else [inside for _, inside in blocks]
+        yield *ids, "\n\n".join(" ".join(words) for words, _ in blocks), [inside for _, inside in blocks] or [True]
 
 
 def loose_words(text: str, sure: list[bool]) -> list[str]:
@@ -184,9 +181,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         stream_rows(own, parse_pages, "page_id long, url string, host string, row long, page long, text string, sure array<boolean>"),
         "page-blocks",
     )
-    decided, open_pages = parsed.where("sure IS NULL"), parsed.where("sure IS NOT NULL")
-    runs = stored(stream_rows(open_pages.select("row", "page", "host", "text", "sure"), page_runs, "row long, page long, run long"), "page-runs")
+    runs = stored(stream_rows(parsed.select("row", "page", "host", "text", "sure"), page_runs, "row long, page long, run long"), "page-runs")
     common = runs.select("run", "page").distinct().groupBy("run").count().where(F.col("count") >= SHARED_BY).select("run")
     by_row = expanding_join(runs.select("row", "run"), common, ["run"]).groupBy("row").agg(F.collect_set("run").alias("common"))
-    judged = open_pages.join(by_row, "row", "left").select("page_id", "url", "host", "text", "sure", "common")
-    return decided.select("page_id", "url", "text").unionByName(stream_rows(judged, without_runs, "page_id long, url string, text string"))
+    by_row = stored(by_row, "page-common")
+    # Only pages with common runs lose words, so only they are moved.
+    repeating, whole = those_in(parsed, by_row, "row")
+    judged = repeating.join(by_row, "row", "left").select("page_id", "url", "host", "text", "sure", "common")
+    return whole.select("page_id", "url", "text").unionByName(stream_rows(judged, without_runs, "page_id long, url string, text string"))
