@@ -213,3 +213,11 @@ def test_quality_net_learns_a_visible_difference():
 
     scores = quality_net.combine(net, np.array([quality_net.pooled(net, quality_net.padded(t))[0] for t in texts[1::2]]))[1]
     assert ((scores >= 0.5) == np.array(labels[1::2])).mean() > 0.95
+
+
+@pytest.mark.parametrize("operator", [backoff_model])
+def test_each_block_has_a_file_of_its_own(spark, monkeypatch, operator):
+    monkeypatch.setattr(operator, "BLOCK_BYTES", 1000)
+    columns = ["id as doc_id", "false as held_out"] if operator is backoff_model else ["id as rest", "id as rank"]
+    blocks = operator.blocks(spark.range(0, 50, 1, 1).selectExpr(*columns, "repeat('some words ', 20) as text"))
+    assert blocks.count() == len(blocks.inputFiles()) > 5

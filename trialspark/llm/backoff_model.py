@@ -21,11 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.common import lower_words, map_rows, parts_for, stored
+from trialspark.llm.common import lower_words, map_groups, map_rows, parts_for, stored
 
 #: Text bytes in a block.
 BLOCK_BYTES = 4 << 20
@@ -77,7 +78,7 @@ def blocks(docs: DataFrame) -> DataFrame:
     packed = docs.select("doc_id", "held_out", "text").mapInArrow(
         run, "ids array<long>, apart array<boolean>, sizes array<long>, words binary, places binary"
     )
-    return stored(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    return stored(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", file_rows=1)
 
 
 def pairs_of(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,9 +125,9 @@ def totals(sent: DataFrame, width: int) -> DataFrame:
     return stored(sent.groupBy("part").applyInPandas(run, schema), "totals")
 
 
-def answers(totals: DataFrame, name: str) -> DataFrame:
-    """All that came back to each block, as column ``name``."""
-    return totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias(name))
+def answers(totals: pa.Table) -> list[dict]:
+    """What came back to one block, in the order of the parts."""
+    return totals.select(["part", "totals"]).sort_by("part").to_pylist()
 
 
 def received(keys: np.ndarray, n_parts: int, parts: list[dict], width: int, kind: type = float) -> np.ndarray:
@@ -160,25 +161,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
             send(block, keys, np.bincount(at, learned, len(keys)), n_parts, out)
         return out
 
-    def send_words(columns: dict[str, list]) -> dict[str, list]:
+    def send_words(own: pa.Table, back: pa.Table) -> dict[str, list]:
         """Each word's count, and its tokens' share of what the arcs from its state keep after the discount."""
         out: dict[str, list] = {c.split()[0]: [] for c in SENT.split(", ")}
-        for block, parts, (words, places, _, learned) in zip(columns["block"], columns["pairs"], read(columns), strict=True):
+        columns = own.to_pydict()
+        for block, (words, places, _, learned) in zip(columns["block"], read(columns), strict=True):
             keys, at = pairs_of(words, places)
-            followed = received(keys, n_parts, parts, 1)[0][at]
+            followed = received(keys, n_parts, answers(back), 1)[0][at]
             kept = np.where(followed >= LEAST_PAIRS, 1 - DISCOUNT / np.maximum(followed, 1), 0) * learned
             counts = [np.bincount(places, learned, len(words)), np.bincount(np.roll(places, 1), kept, len(words))]
             send(block, words, np.column_stack(counts), n_parts, out)
         return out
 
-    pairs = answers(totals(map_rows(packed.drop("ids"), send_pairs, SENT, rows=1), 1), "pairs")
-    word_totals = totals(map_rows(packed.drop("ids").join(pairs, "block"), send_words, SENT, rows=1), 2)
+    pair_totals = totals(map_rows(packed.drop("ids"), send_pairs, SENT, rows=1), 1)
+    word_totals = totals(map_groups(packed.drop("ids"), pair_totals.select("block", "part", "totals"), "block", send_words, SENT), 2)
     n_types, n_train = (n or 0 for n in word_totals.agg(F.sum("distinct"), F.sum("occurrences")).first())
 
-    def score(columns: dict[str, list]) -> dict[str, list]:
+    def score(own: pa.Table, back: pa.Table) -> dict[str, list]:
         out: dict[str, list] = {k: [] for k in ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")}
-        rows = zip(*(columns[c] for c in ("ids", "apart", "from_words", "pairs")), read(columns), strict=True)
-        for ids, apart, word_parts, pair_parts, (words, places, sizes, _) in rows:
+        columns = own.to_pydict()
+        pair_parts, word_parts = (answers(back.filter(pc.equal(back["of_words"], kind))) for kind in (False, True))
+        for ids, apart, (words, places, sizes, _) in zip(columns["ids"], columns["apart"], read(columns), strict=True):
             keys, at = pairs_of(words, places)
             followed = received(keys, n_parts, pair_parts, 1)[0][at]
             count, kept = received(words, n_parts, word_parts, 2)[:, places]
@@ -192,7 +195,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 column += values
         return out
 
-    return map_rows(
-        packed.join(answers(word_totals, "from_words"), "block").join(pairs, "block"), score,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double", rows=1,
+    back = pair_totals.withColumn("of_words", F.lit(False)).unionByName(word_totals.withColumn("of_words", F.lit(True)))
+    return map_groups(
+        packed, back.select("block", "part", "totals", "of_words"), "block", score,
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

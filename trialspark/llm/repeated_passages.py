@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.backoff_model import BLOCK_BYTES, SENT, answers, received, send
-from trialspark.llm.common import map_rows, parts_for, stored
+from trialspark.llm.common import map_groups, map_rows, parts_for, stored
 
 LEAST_WORDS = 20
 WORD = re.compile(r"\w+")
@@ -140,23 +140,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     sent = map_rows(packed.select("block", "ranks", "texts"), lambda columns: _send_windows(n_parts, columns), SENT, rows=1)
     earlier = sent.groupBy("part").applyInPandas(_earlier, "block long, part int, totals binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                own, ranks, texts, parts = (batch.column(c)[k] for c in ("rest", "ranks", "texts", "earlier"))
-                ranks, texts, removed = ranks.as_py(), texts.as_py(), [[] for _ in range(len(texts))]
-                if parts.is_valid:
-                    keys, first, at, ends = block_windows(ranks, texts)
-                    elsewhere = received(keys, n_parts, parts.as_py(), 1, bool)[0]
-                    for i, places in enumerate(np.split(at, ends[:-1])):
-                        if len(places) and (gone := repeated_words(places, elsewhere[places] | (first[places] < ranks[i]))).any():
-                            texts[i], removed[i] = cut(texts[i], gone)
-                spans = [[{"start": a, "end": b} for a, b in r] for r in removed]
-                span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-                yield pa.RecordBatch.from_arrays([own.values, pa.array(texts, pa.string()), pa.array(spans, pa.list_(span))], names=["rest", "text", "removed"])
+    def run(own: pa.Table, back: pa.Table) -> dict[str, list]:
+        ranks, texts = (own[c][0].as_py() for c in ("ranks", "texts"))
+        removed: list[list] = [[] for _ in texts]
+        if back.num_rows:
+            keys, first, at, ends = block_windows(ranks, texts)
+            elsewhere = received(keys, n_parts, answers(back), 1, bool)[0]
+            for i, places in enumerate(np.split(at, ends[:-1])):
+                if len(places) and (gone := repeated_words(places, elsewhere[places] | (first[places] < ranks[i]))).any():
+                    texts[i], removed[i] = cut(texts[i], gone)
+        return {"rest": own["rest"][0].values, "text": texts, "removed": [[{"start": a, "end": b} for a, b in r] for r in removed]}
 
     kind = packed.schema["rest"].dataType.elementType.simpleString()
-    result = packed.join(answers(earlier, "earlier"), "block", "left").select("rest", "ranks", "texts", "earlier").mapInArrow(
-        run, f"rest {kind}, text string, removed array<struct<start:int,end:int>>"
-    )
+    result = map_groups(packed, earlier, "block", run, f"rest {kind}, text string, removed array<struct<start:int,end:int>>")
     return result.select(*(F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns if c != "removed"), "removed")
