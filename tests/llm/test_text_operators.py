@@ -215,7 +215,7 @@ def test_quality_net_learns_a_visible_difference():
     assert ((scores >= 0.5) == np.array(labels[1::2])).mean() > 0.95
 
 
-@pytest.mark.parametrize("operator", [backoff_model])
+@pytest.mark.parametrize("operator", [backoff_model, repeated_passages])
 def test_each_block_has_a_file_of_its_own(spark, monkeypatch, operator):
     monkeypatch.setattr(operator, "BLOCK_BYTES", 1000)
     columns = ["id as doc_id", "false as held_out"] if operator is backoff_model else ["id as rest", "id as rank"]
