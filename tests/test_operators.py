@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle_compare import normalize
 from trialspark.operators.keys import (
+    value_counts,
     foreign_key_violations,
     holds_pairs_once,
     primary_key_violations,
@@ -136,3 +137,13 @@ def test_repeated_and_missing_pairs_are_found_in_any_order(spark):
     assert holds_pairs_once(table([]), ["a", "b"])
     for extra in ((2, 64), (-7, -300), (1, 1 << 40), (None, 5), (5, None), (None, None)):
         assert not holds_pairs_once(table([*rows, extra]), ["a", "b"]), extra
+
+
+def test_counts_of_values_are_exact_and_ids_travel_as_bits(spark):
+    rows = [(i % 5000 - 300 if i % 7 else None, None if i % 3 else str(i % 11)) for i in range(20000)]
+    df = spark.createDataFrame([*rows, (2**62, ""), (-(2**63), "a"), (2**63 - 1, "A")], "id long, name string")
+    for column in df.columns:
+        want = df.agg(F.count("*"), F.count(F.when(F.col(column).isNull(), 1)), F.countDistinct(column)).first()
+        assert tuple(value_counts(df, column).first()) == tuple(want)
+    assert value_counts(df.limit(0), "id").first().asDict() == {"row_count": 0, "null_count": 0, "distinct_count": 0}
+    assert "shiftright" in value_counts(df, "id")._jdf.queryExecution().analyzed().toString()
