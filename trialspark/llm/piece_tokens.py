@@ -135,12 +135,15 @@ class PieceEncoder:
                         del last[k]
                     done = shared
                 look = at + STRIDE
-            pair = last[at + 1 - lengths[piece]] * many + piece
+            end = at + 1
+            if end in last:  # one path at most reaches a position without a merge across its borders
+                continue
+            pair = last[end - lengths[piece]] * many + piece
             apart = known.get(pair)
             if apart is None:
                 apart = self.check(pair)
             if apart:
-                last[at + 1] = piece
+                last[end] = piece
         yield self.path(last, done, size)
 
     def meeting(self, last: dict[int, int], alive: set[int]) -> int:
