@@ -128,3 +128,12 @@ def test_links_to_all_variants_of_a_name_take_little_room(spark, tmp_path):
     model = build.normalize(stg, str(tmp_path / "model"))
     assert model.trial_interventions.distinct().count() == model.trial_interventions.count() == 90_000
     assert sum(f.stat().st_size for f in (tmp_path / "model" / "trial_interventions").glob("*.parquet")) < 90_000
+
+
+def test_links_of_increments_take_little_room(spark, tmp_path):
+    # Two made-up deliveries of 150 records each; all share one name under 300 descriptions.
+    values = {"organization_full_name": "'Org'", "brief_title": "concat('T', id)", "interventions": "'Placebo'", "intervention_description": "concat('D', id)"}
+    export = spark.range(300).selectExpr(*(f"cast({values.get(c, 'null')} as string) as {c}" for c in STAGING_COLUMNS), "id div 150 as batch_id")
+    links = build.incremental_load(export, str(tmp_path / "model"), [0, 1]).trial_interventions
+    assert links.distinct().count() == links.count() == 90_000
+    assert sum(f.stat().st_size for f in (tmp_path / "model" / "trial_interventions").glob("*.parquet")) < 90_000
