@@ -137,3 +137,24 @@ def test_links_of_increments_take_little_room(spark, tmp_path):
     links = build.incremental_load(export, str(tmp_path / "model"), [0, 1]).trial_interventions
     assert links.distinct().count() == links.count() == 90_000
     assert sum(f.stat().st_size for f in (tmp_path / "model" / "trial_interventions").glob("*.parquet")) < 90_000
+
+
+def test_later_deliveries_complete_the_links_of_earlier_trials(spark, tmp_path):
+    # Made-up records: a later one brings its title a known name (B), a new variant (A) and a new name (C).
+    rows = [(0, "T", "A", "a1"), (0, "U", "B", "b1"), (1, "T", "B", "b1"), (1, "V", "A", "a2"), (2, "T", "C;A", "c1"), (2, "U", None, None)]
+    columns = {"organization_full_name": "'Org'", "brief_title": "t", "interventions": "i", "intervention_description": "d"}
+    export = spark.createDataFrame(rows, "batch_id long, t string, i string, d string").selectExpr(
+        *(f"cast({columns.get(c, 'null')} as string) as {c}" for c in STAGING_COLUMNS), "batch_id"
+    )
+
+    def linked(model):
+        links = model.trial_interventions.join(model.trials, "trial_id").join(model.interventions, "intervention_id")
+        return sorted(map(tuple, links.select("brief_title", "intervention_name", "description").collect()))
+
+    full = build.normalize(export.select(*STAGING_COLUMNS), str(tmp_path / "full"))
+    location = str(tmp_path / "model")
+    assert linked(build.incremental_load(export, location, [0, 1, 2])) == linked(full)
+    # Loading the last delivery again, as after a failure, finds all of its links stored.
+    starts = build.batch_starts(spark, location, 2)
+    build.add_batch(spark, export, export.where("batch_id = 2"), location, starts)
+    assert linked(build.read_model(spark, location)) == linked(full)

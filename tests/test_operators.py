@@ -147,3 +147,13 @@ def test_counts_of_values_are_exact_and_ids_travel_as_bits(spark):
         assert tuple(value_counts(df, column).first()) == tuple(want)
     assert value_counts(df.limit(0), "id").first().asDict() == {"row_count": 0, "null_count": 0, "distinct_count": 0}
     assert "shiftright" in value_counts(df, "id")._jdf.queryExecution().analyzed().toString()
+
+
+def test_small_joins_run_in_few_tasks(spark):
+    rows = spark.range(0, 50).select(F.col("id").alias("k"))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert key_parts(rows, rows, ["k"], 1000)[1] < 50
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", str(width))
