@@ -158,3 +158,16 @@ def test_later_deliveries_complete_the_links_of_earlier_trials(spark, tmp_path):
     starts = build.batch_starts(spark, location, 2)
     build.add_batch(spark, export, export.where("batch_id = 2"), location, starts)
     assert linked(build.read_model(spark, location)) == linked(full)
+
+
+def test_pairs_of_a_checked_model_need_no_single_links(built):
+    from dataclasses import replace
+
+    from trialspark.plans.reports import condition_intervention_counts, trial_intervention_names
+
+    assert built.checked
+    # One by one, as for a model whose links may come twice.
+    plain = replace(built, checked=False)
+    for report in (trial_intervention_names, condition_intervention_counts):
+        a, b = report(built), report(plain)
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty()
