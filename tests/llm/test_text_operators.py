@@ -7,6 +7,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,3 +222,12 @@ def test_each_block_has_a_file_of_its_own(spark, monkeypatch, operator):
     columns = ["id as doc_id", "false as held_out"] if operator is backoff_model else ["id as rest", "id as rank"]
     blocks = operator.blocks(spark.range(0, 50, 1, 1).selectExpr(*columns, "repeat('some words ', 20) as text"))
     assert blocks.count() == len(blocks.inputFiles()) > 5
+
+
+def test_packed_numbers_take_little_room():
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(0, 1 << 63, 5000, np.int64))
+    counts = rng.integers(0, 3, 5000).astype(float)
+    assert len(common.pack_keys(keys)) < 7.2 * len(keys) and len(common.pack(counts)) < len(counts)
+    assert (common.unpack_keys(common.pack_keys(keys)) == keys).all() and (common.unpack(common.pack(counts), float) == counts).all()
+    assert len(common.unpack(common.pack(keys[:0]), np.int64)) == 0

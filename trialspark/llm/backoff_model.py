@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.common import lower_words, map_groups, map_rows, parts_for, stored
+from trialspark.llm.common import lower_words, map_groups, map_rows, pack, pack_keys, parts_for, stored, unpack, unpack_keys
 
 #: Text bytes in a block.
 BLOCK_BYTES = 4 << 20
@@ -70,7 +70,7 @@ def blocks(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([ids], pa.list_(pa.int64())), pa.array([apart], pa.list_(pa.bool_())), pa.array([sizes], pa.list_(pa.int64())),
-                            pa.array([words.tobytes()], pa.binary()), pa.array([places.astype(np.int32).tobytes()], pa.binary()),
+                            pa.array([pack_keys(words)], pa.binary()), pa.array([pack(places.astype(np.int32))], pa.binary()),
                         ],
                         names=["ids", "apart", "sizes", "words", "places"],
                     )
@@ -99,7 +99,7 @@ def send(block: int, keys: np.ndarray, counts: np.ndarray, n_parts: int, out: di
     order = np.argsort(part, kind="stable")
     parts, starts = np.unique(part[order], return_index=True)
     for p, own in zip(parts.tolist(), np.split(order, starts[1:]), strict=True):
-        for column, value in zip(out.values(), (block, p, keys[own].tobytes(), counts[own].tobytes()), strict=True):
+        for column, value in zip(out.values(), (block, p, pack_keys(keys[own]), pack(counts[own])), strict=True):
             column.append(value)
 
 
@@ -110,14 +110,14 @@ def totals(sent: DataFrame, width: int) -> DataFrame:
     """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.int64) for k in rows["keys"]]
+        keys = [unpack_keys(k) for k in rows["keys"]]
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(c).reshape(-1, width) for c in rows["counts"]])
+        counts = np.concatenate([unpack(c, float).reshape(-1, width) for c in rows["counts"]])
         total = np.column_stack([np.bincount(at, own, len(known)) for own in counts.T])
         back = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
         rest = [0] * (len(rows) - 1)
         return pd.DataFrame({
-            "block": rows["block"], "part": rows["part"], "totals": [x.tobytes() for x in back],
+            "block": rows["block"], "part": rows["part"], "totals": [pack(x) for x in back],
             "distinct": [int((total[:, 0] > 0).sum()), *rest], "occurrences": [int(total[:, 0].sum()), *rest],
         })
 
@@ -133,7 +133,7 @@ def answers(totals: pa.Table) -> list[dict]:
 def received(keys: np.ndarray, n_parts: int, parts: list[dict], width: int, kind: type = float) -> np.ndarray:
     """The totals of a block's keys, one row for each count, from the parts they were sent to."""
     out = np.empty((len(keys), width), kind)
-    out[np.argsort(keys % n_parts, kind="stable")] = np.concatenate([np.frombuffer(p["totals"], kind).reshape(-1, width) for p in parts])
+    out[np.argsort(keys % n_parts, kind="stable")] = np.concatenate([unpack(p["totals"], kind).reshape(-1, width) for p in parts])
     return out.T
 
 
@@ -152,7 +152,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def read(columns: dict[str, list]) -> Iterator[tuple[np.ndarray, ...]]:
         """Words, places and sizes of each block, and which tokens are learned from."""
         for apart, sizes, words, places in zip(*(columns[c] for c in ("apart", "sizes", "words", "places")), strict=True):
-            yield np.frombuffer(words, np.int64), np.frombuffer(places, np.int32), np.array(sizes), np.repeat(~np.array(apart, bool), sizes)
+            yield unpack_keys(words), unpack(places, np.int32), np.array(sizes), np.repeat(~np.array(apart, bool), sizes)
 
     def send_pairs(columns: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {c.split()[0]: [] for c in SENT.split(", ")}

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.backoff_model import BLOCK_BYTES, SENT, answers, received, send
-from trialspark.llm.common import map_groups, map_rows, parts_for, stored
+from trialspark.llm.common import map_groups, map_rows, pack, parts_for, stored, unpack, unpack_keys
 
 LEAST_WORDS = 20
 WORD = re.compile(r"\w+")
@@ -118,13 +118,13 @@ def _send_windows(n_parts: int, columns: dict[str, list]) -> dict[str, list]:
 
 def _earlier(rows: pd.DataFrame) -> pd.DataFrame:
     """For each row, whether any block has a lower rank for its keys."""
-    keys = [np.frombuffer(k, np.int64) for k in rows["keys"]]
+    keys = [unpack_keys(k) for k in rows["keys"]]
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
     lowest = np.full(len(known), np.iinfo(np.int64).max)
-    ranks = np.concatenate([np.frombuffer(c, np.int64) for c in rows["counts"]])
+    ranks = np.concatenate([unpack(c, np.int64) for c in rows["counts"]])
     np.minimum.at(lowest, at, ranks)
     back = np.split(lowest[at] < ranks, np.cumsum([len(k) for k in keys])[:-1])
-    return pd.DataFrame({"block": rows["block"], "part": rows["part"], "totals": [x.tobytes() for x in back]})
+    return pd.DataFrame({"block": rows["block"], "part": rows["part"], "totals": [pack(x) for x in back]})
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
