@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trialspark.llm import backoff_model, benchmark_overlap, compression_rules, host_boilerplate, piece_tokens
+from trialspark.llm import backoff_model, benchmark_overlap, common, compression_rules, host_boilerplate, piece_tokens
 from trialspark.llm import quality_net, repeated_passages, repeated_strings, sharding
 from trialspark.llm.common import lower_words
 
