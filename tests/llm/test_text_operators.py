@@ -8,12 +8,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trialspark.llm import backoff_model, benchmark_overlap, common, compression_rules, host_boilerplate, piece_tokens
 from trialspark.llm import quality_net, repeated_passages, repeated_strings, sharding
-from trialspark.llm.common import lower_words
+from trialspark.llm.common import FILTER_BITS, folded, lower_words
 
 RNG = random.Random(4)
 PROSE = [" ".join("".join(RNG.choices("abcdefghij", k=RNG.randrange(2, 9))) for _ in range(n)) + "." for n in (12, 40, 90, 90, 200, 400)]
@@ -231,3 +233,31 @@ def test_packed_numbers_take_little_room():
     assert len(common.pack_keys(keys)) < 7.2 * len(keys) and len(common.pack(counts)) < len(counts)
     assert (common.unpack_keys(common.pack_keys(keys)) == keys).all() and (common.unpack(common.pack(counts), float) == counts).all()
     assert len(common.unpack(common.pack(keys[:0]), np.int64)) == 0
+
+
+def test_a_filter_of_few_ids_is_small_and_loses_none():
+    places = np.random.default_rng(9).integers(0, FILTER_BITS, 3000)
+    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
+    np.bitwise_or.at(bitmap, places >> 5, np.uint32(1) << (places & 31).astype(np.uint32))
+    small = folded(bitmap)
+    at = places & (32 * len(small) - 1)
+    assert (small[at >> 5] >> (at & 31).astype(np.uint32) & 1).all()
+    assert small.nbytes < bitmap.nbytes / 50 and np.bitwise_count(small).sum() < 32 * len(small) / 100
+
+
+def test_the_pipeline_sends_few_documents_to_python_at_once(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def largest():
+        sizes = spark.range(0, 5000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+        return max(r.n for r in sizes.collect())
+
+    try:
+        corpus_pipeline.in_small_batches(spark)
+        assert largest() == corpus_pipeline.BATCH_ROWS
+        spark.conf.set(name, 70)
+        corpus_pipeline.in_small_batches(spark)
+        assert largest() == 70
+    finally:
+        spark.conf.set(name, before)

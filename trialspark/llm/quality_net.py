@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +147,9 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
         chosen += own.orderBy(F.xxhash64("doc_id"), "doc_id", "content").limit(SAMPLE_PER_CLASS).collect()
     if not chosen:
         return fit([], [])
-    rows = docs.sparkSession.createDataFrame(chosen, "doc_id long, content long, quality int")
+    # An Arrow table needs no Python workers of its own kind, which would stay beside those that score.
+    kinds = pa.schema([("doc_id", pa.int64()), ("content", pa.int64()), ("quality", pa.int32())])
+    rows = docs.sparkSession.createDataFrame(pa.Table.from_pylist([r.asDict() for r in chosen], kinds))
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content")).join(F.broadcast(rows), ["doc_id", "content"])
     found = sorted(texts.dropDuplicates(["doc_id", "content"]).collect(), key=lambda r: (r["doc_id"], r["content"]))
     return fit([r["text"] for r in found], [r["quality"] for r in found])
@@ -175,8 +178,6 @@ def keep_good(docs: DataFrame, net: Net, threshold: float = 0.5) -> DataFrame:
             for start in range(0, len(column), 500):
                 texts = column.slice(start, 500).to_pylist()
                 keep += (combine(net, np.array([pooled(net, padded(t))[0] for t in texts]))[1] >= threshold).tolist()
-            import pyarrow as pa
-
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
